@@ -11,11 +11,15 @@ returning the published table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from failure_analytics import operators as op
+from failure_analytics import streaming as streams
+from failure_analytics.operators.cleaning import CLEAN_SCHEMA
 from failure_analytics.plans import jobs
-from failure_analytics.plans.inputs import LogTables, run_folder, scratch_folder
+from failure_analytics.plans.inputs import LogTables, checkpoint_root, run_folder, scratch_folder, table_path
 
 
 def _tables(spark: SparkSession, folder: str) -> LogTables:
@@ -401,3 +405,72 @@ def build_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
 def build_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report tables."""
     return _job(jobs.build_report, "build_report", spark, folder)
+
+
+# Streams --------------------------------------------------------------------
+#
+# Each call runs its stream over everything in the folder's log with a fresh
+# checkpoint and output folder, then returns the published table. Production
+# use calls the functions of failure_analytics.streaming with stable paths,
+# which resume where the last completed micro-batch ended.
+
+
+def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    run = uuid.uuid4().hex
+    out = f"{run_folder(spark, name, folder)}/{run}"
+    return out, f"{checkpoint_root(spark)}/failure_analytics/streams/{name}-{run}"
+
+
+def stream_clean_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into the clean-log and quarantine tables; return the clean-log table."""
+    t = _tables(spark, folder)
+    out, ckpt = _stream_paths(spark, "stream_clean_logs", folder)
+    streams.stream_clean_logs(spark, table_path(folder, "test_logs"), t.valid_ranges,
+                              f"{out}/clean_logs", f"{out}/quarantine_rejects", ckpt)
+    return streams.read_appended(spark, f"{out}/clean_logs", CLEAN_SCHEMA)
+
+
+def stream_classified_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log, classify failures and return the appended failures table."""
+    t = _tables(spark, folder)
+    out, ckpt = _stream_paths(spark, "stream_classified_failures", folder)
+    streams.stream_classified_failures(spark, table_path(folder, "test_logs"), t.valid_ranges, t.taxonomy,
+                                       f"{out}/classify_failures", ckpt)
+    return streams.read_appended(spark, f"{out}/classify_failures", CLEAN_SCHEMA + ", Failure_Category string")
+
+
+def _stream_table(job, name: str, spark: SparkSession, folder: str, **kwargs) -> DataFrame:
+    t = _tables(spark, folder)
+    out, ckpt = _stream_paths(spark, name, folder)
+    job(spark, table_path(folder, "test_logs"), t.valid_ranges, f"{out}/{name}", ckpt, **kwargs)
+    return spark.read.parquet(f"{out}/{name}")
+
+
+def stream_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Running cleaning audit of the streamed log."""
+    return _stream_table(streams.stream_cleaning_report, "stream_cleaning_report", spark, folder)
+
+
+def stream_daily_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-day failure counts of the streamed log."""
+    return _stream_table(streams.stream_daily_failure_counts, "stream_daily_failure_counts", spark, folder)
+
+
+def stream_daily_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Running daily failure rate of the streamed log."""
+    return _stream_table(streams.stream_daily_rate, "stream_daily_rate", spark, folder)
+
+
+def stream_batch_zscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Running batch z-scores of the streamed log."""
+    return _stream_table(streams.stream_batch_zscores, "stream_batch_zscores", spark, folder)
+
+
+def stream_device_zscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Running device z-scores of the streamed log."""
+    return _stream_table(streams.stream_device_zscores, "stream_device_zscores", spark, folder)
+
+
+def stream_spike_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Running 14-day spike days of the streamed log."""
+    return _stream_table(streams.stream_spike_days, "stream_spike_days", spark, folder)
