@@ -34,7 +34,7 @@ def _moments(clean: DataFrame, features: Sequence[str], result: str, min_rows: i
                 F.lit(f).alias("Feature"),
                 F.lit(i).alias("_order"),
                 F.count(x).alias("N"),
-                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("_r"),
+                F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("_r"),
             )
         )
     return (

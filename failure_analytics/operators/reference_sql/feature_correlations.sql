@@ -19,7 +19,7 @@ WITH y AS (
          CASE WHEN min(Execution_Time) < max(Execution_Time) AND min(f) < max(f)
               THEN covar_samp(Execution_Time, f) / (stddev_samp(Execution_Time) * stddev_samp(f)) END FROM y
 )
-SELECT Feature, round_even(greatest(-1.0, least(1.0, r)) * 10000, 0) / 10000 + 0.0 AS Correlation,
+SELECT Feature, round_even(CASE WHEN r IS NOT NULL THEN greatest(-1.0, least(1.0, r)) END * 10000, 0) / 10000 + 0.0 AS Correlation,
        CASE WHEN abs(r) > 0.3 THEN 'Strong' WHEN abs(r) > 0.1 THEN 'Moderate' ELSE 'Weak' END AS Strength
 FROM m
 WHERE n >= 10

@@ -17,9 +17,10 @@ from failure_analytics.sources.logs import (
     read_valid_ranges,
     select_log_columns,
 )
-from failure_analytics.sources.sinks import CSV_WRITE_OPTIONS, read_table, row_counts, write_table
+from failure_analytics.sources.sinks import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_table, row_counts, write_table
 
 __all__ = [
+    "CSV_READ_OPTIONS",
     "CSV_WRITE_OPTIONS",
     "DEFAULT_BIN_EDGES",
     "DEFAULT_TAXONOMY",

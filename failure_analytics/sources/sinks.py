@@ -7,17 +7,22 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# CSV layout of written tables: a header row, timestamps as yyyy-MM-dd HH:mm:ss,
-# an empty string as a quoted empty field and NULL as an unquoted empty field.
+# CSV layout of written tables: a header row, timestamps as yyyy-MM-dd
+# HH:mm:ss and values kept verbatim (no trimming of outer white space). Spark's
+# CSV defaults write an empty string as a quoted empty field ("") and NULL as
+# an unquoted empty field.
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
-    "emptyValue": '""',
-    "nullValue": "",
     "escape": '"',
 }
+# Reading it back: an unquoted empty field becomes the null marker (a control
+# character no logged value contains) and so NULL; a quoted empty field stays ''.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "nullValue": "\u0001", "emptyValue": "", "multiLine": "true"}
 
 
 def write_table(df: DataFrame, path: str, format: str = "parquet") -> str:
@@ -40,7 +45,7 @@ def write_table(df: DataFrame, path: str, format: str = "parquet") -> str:
 def read_table(spark: SparkSession, path: str, format: str = "parquet", schema=None) -> DataFrame:
     """Read a folder written by :func:`write_table`."""
     if format == "csv":
-        reader = spark.read.options(**CSV_WRITE_OPTIONS)
+        reader = spark.read.options(**CSV_READ_OPTIONS)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.csv(path)
