@@ -17,19 +17,24 @@ NA_TOKENS = (
     "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Characters that count as white space when a value is stripped: the set of
-# Python's ``str.isspace`` (ASCII controls, no-break, ideographic and the
-# Unicode space separators), written as a Java regex class.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# Characters that count as white space when a value is stripped: those of
+# Python's ``str.isspace`` (tab, line feed, vertical tab, form feed, carriage
+# return, the four ASCII separators, space, next line, no-break space, Ogham
+# space, the en quad to hair space block, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A plain decimal number: optional sign, digits with an optional fraction (or
-# a bare fraction), optional exponent. ASCII digits only.
-DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Infinity spelled inf or infinity in any case, with an optional sign.
-INFINITY_PATTERN = "^[+-]?(?i)(inf|infinity)$"
+# Characters a plain decimal number is written with: digits, sign, point and
+# exponent marker. Java's parser, which Spark's cast uses, accepts more forms
+# (1d, 1f, 0x1p0, NaN); limited to these characters it accepts exactly the
+# decimal and scientific notation.
+NUMBER_CHARS = "0123456789+-.eE"
+# Infinity spelled inf or infinity with an optional sign (compared lower-cased).
+INFINITY_SPELLINGS = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 # The only accepted timestamp layout, yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -43,9 +48,13 @@ def na_to_null(c: Column) -> Column:
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (Unicode aware)."""
-    ws = WHITESPACE_CLASS
-    return F.regexp_replace(c, f"^{ws}+|{ws}+$", "")
+    """Remove leading and trailing white space (Unicode aware, no regex)."""
+    return F.btrim(c, F.lit(WHITESPACE))
+
+
+def _number_text(s: Column) -> Column:
+    """Whether ``s`` is non-empty and written only with number characters."""
+    return (F.translate(s, NUMBER_CHARS, "") == F.lit("")) & (s != F.lit(""))
 
 
 def parse_reading(c: Column) -> Column:
@@ -53,10 +62,15 @@ def parse_reading(c: Column) -> Column:
 
     Accepts decimal and scientific notation and inf/infinity around white
     space; rejects forms Java would also parse, such as ``1d`` or ``0x1p0``.
+    Clean text (number characters only, hence no white space) is cast
+    directly; only other text is stripped and checked again.
     """
     s = strip_ws(c)
-    is_number = s.rlike(DECIMAL_PATTERN) | s.rlike(INFINITY_PATTERN)
-    return F.when(is_number, s.try_cast("double"))
+    dirty = F.when(_number_text(s), s.try_cast("double")).when(
+        F.lower(s).isin(*INFINITY_SPELLINGS),
+        F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
+    )
+    return F.when(_number_text(c), c.try_cast("double")).otherwise(dirty)
 
 
 def parse_timestamp(c: Column) -> Column:
@@ -65,8 +79,11 @@ def parse_timestamp(c: Column) -> Column:
 
 
 def normalize_result(c: Column) -> Column:
-    """Result stripped of white space and upper-cased (may still be invalid)."""
-    return F.upper(strip_ws(c))
+    """Result stripped of white space and upper-cased (may still be invalid).
+
+    Values already reading PASS or FAIL skip the strip.
+    """
+    return F.when(c.isin(PASS, FAIL), c).otherwise(F.upper(strip_ws(c)))
 
 
 def is_fail(result: str | Column = "Result") -> Column:

@@ -42,6 +42,11 @@ def condition_failure_model(
     empty = spark.createDataFrame([], MODEL_SCHEMA)
     data = clean.select(*[F.col(f).cast("double").alias(f) for f in features], is_fail(result).cast("double").alias("label"))
     data = data.dropna()
+    # Each solver iteration is one pass over these five numbers per row; spread
+    # them over at least one partition per core (large inputs already are).
+    cores = spark.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
     data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         spans = data.agg(
@@ -60,7 +65,7 @@ def condition_failure_model(
             return empty
         summary = model.summary
         coefs = [float(model.intercept), *[float(c) for c in model.coefficients]]
-        separated = summary.deviance <= 1e-6 * max(1.0, summary.nullDeviance)
+        separated = summary.deviance <= 1e-9 * spans["n"]
         if summary.numIterations >= max_iter or separated or not all(math.isfinite(c) for c in coefs):
             return empty
         terms = ["Intercept", *features]

@@ -16,9 +16,12 @@ end (it only ever removes the folder it created).
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from failure_analytics.operators import anomalies as an
 from failure_analytics.operators import classify as cl
@@ -120,20 +123,27 @@ class AnalysisRun:
 
     ``get(name)`` returns a result; base results and requested results are
     written (requested ones to the output folder, the rest to scratch) and
-    read back, so every later use reads the stored table.
+    read back, so every later use reads the stored table. Independent
+    results are computed concurrently: each is resolved by the first thread
+    that asks for it, and others wait for that result, so Spark runs the
+    small jobs of unrelated tables side by side.
     """
 
     def __init__(self, spark: SparkSession, tables: LogTables, output_dir: str, scratch_dir: str,
-                 requested: Sequence[str], top_n: int = 10):
+                 requested: Sequence[str], top_n: int = 10, parallelism: int = 8):
         self.spark = spark
         self.tables = tables
         self.output_dir = output_dir.rstrip("/")
         self.scratch_dir = scratch_dir.rstrip("/")
         self.requested = list(requested)
         self.top_n = top_n
+        self.parallelism = max(1, parallelism)
         self.definitions = _definitions()
-        self._results: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
+        self._futures: dict[str, Future] = {}
         self._written: dict[str, str] = {}
+        self._counts: dict[str, int] = {}
+        self._report: DataFrame | None = None
         self._scratch_used = False
 
     def _path(self, name: str) -> str:
@@ -143,38 +153,53 @@ class AnalysisRun:
         return f"{self.scratch_dir}/{name}"
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
-        path = write_table(df, self._path(name))
+        rows = Observation(f"rows_{name}")
+        path = write_table(df.observe(rows, F.count(F.lit(1)).alias("n")), self._path(name))
         self._written[name] = path
-        back = self.spark.read.parquet(path)
-        self._results[name] = back
-        return back
-
-    def get(self, name: str) -> DataFrame:
-        if name in self._results:
-            return self._results[name]
-        if name in ("clean_logs", "cleaning_report"):
-            clean, report = write_clean_log(self.spark, self.tables, self._path("clean_logs"))
-            self._results["clean_logs"] = clean
-            self._written["clean_logs"] = self._path("clean_logs")
-            if "cleaning_report" in self.requested:
-                self._store("cleaning_report", report)
-            else:
-                self._results["cleaning_report"] = report
-            return self._results[name]
+        self._counts[name] = int(rows.get["n"])
+        return self.spark.read.parquet(path)
+
+    def _compute(self, name: str) -> DataFrame:
+        if name == "clean_logs":
+            path = self._path(name)
+            clean, self._report = write_clean_log(self.spark, self.tables, path)
+            self._written[name] = path
+            self._counts[name] = int(self._report.first()["rows_remaining"])
+            return clean
+        if name == "cleaning_report":
+            self.get("clean_logs")
+            report = self._report
+            return self._store(name, report) if name in self.requested else report
         base, build = self.definitions[name]
         df = build(self)
-        if base or name in self.requested:
-            return self._store(name, df)
-        self._results[name] = df
-        return df
-
-    def run(self) -> DataFrame:
-        """Write every requested table and return ``Table_Name, Row_Count`` per table."""
-        for name in self.requested:
-            self.get(name)
-            if name not in self._written:
-                self._store(name, self._results[name])
-        return row_counts(self.spark, [(n, self._written[n]) for n in self.requested])
+        return self._store(name, df) if base or name in self.requested else df
+
+    def get(self, name: str) -> DataFrame:
+        with self._lock:
+            future = self._futures.get(name)
+            owner = future is None
+            if owner:
+                future = self._futures[name] = Future()
+        if not owner:
+            return future.result()
+        try:
+            result = self._compute(name)
+        except BaseException as exc:
+            future.set_exception(exc)
+            raise
+        future.set_result(result)
+        return result
+
+    def run(self) -> list[tuple[str, int]]:
+        """Write every requested table; return ``(name, rows written)`` per table.
+
+        Row counts are observed while each table is written, so counting
+        costs no extra pass over the stored tables.
+        """
+        with ThreadPoolExecutor(max_workers=min(self.parallelism, len(self.requested))) as pool:
+            for done in [pool.submit(self.get, n) for n in self.requested]:
+                done.result()
+        return [(n, self._counts[n]) for n in self.requested]
 
     def remove_scratch(self) -> None:
         """Delete the scratch folder this run created (and nothing else)."""
@@ -187,20 +212,14 @@ class AnalysisRun:
 
 
 def run_job(spark: SparkSession, tables: LogTables, output_dir: str, scratch_dir: str,
-            requested: Sequence[str], top_n: int = 10) -> DataFrame:
-    """Write the ``requested`` tables; return their row counts as read back from storage.
-
-    The returned counts are computed from the written folders and collected
-    before scratch tables are removed.
-    """
-    run = AnalysisRun(spark, tables, output_dir, scratch_dir, requested, top_n)
+            requested: Sequence[str], top_n: int = 10, parallelism: int = 8) -> DataFrame:
+    """Write the ``requested`` tables; return ``Table_Name, Row_Count`` of what was written."""
+    run = AnalysisRun(spark, tables, output_dir, scratch_dir, requested, top_n, parallelism)
     try:
         counts = run.run()
-        rows = counts.collect()
     finally:
         run.remove_scratch()
-    return spark.createDataFrame([(r["Table_Name"], int(r["Row_Count"])) for r in rows],
-                                 "Table_Name string, Row_Count bigint")
+    return spark.createDataFrame(counts, "Table_Name string, Row_Count bigint")
 
 
 ANALYZE_TABLES = (
