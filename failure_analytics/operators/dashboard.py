@@ -44,13 +44,14 @@ def device_test_rates(clean: DataFrame) -> DataFrame:
     )
 
 
-def _box_from_quartiles(values: DataFrame, quartiles: DataFrame, by: str, value: str) -> DataFrame:
+def _box_from_quartiles(values: DataFrame, quartiles: DataFrame, by: str, value: str, weight: str | None = None) -> DataFrame:
     """Whiskers and outlier counts from per-group quartiles.
 
     Whisker_Lo is the smallest value at or above Q1 - 1.5 IQR and Whisker_Hi
     the largest at or below Q3 + 1.5 IQR, never inside the box; values beyond
     those fences are outliers. The per-group quartile rows are joined back by
     group key (one row per group, so the planner can broadcast them when few).
+    With ``weight``, each row of ``values`` stands for that many equal values.
     """
     q = quartiles.withColumn("_iqr", F.col("Q3") - F.col("Q1")).select(
         by, "N", "Q1", "Median", "Q3",
@@ -59,13 +60,13 @@ def _box_from_quartiles(values: DataFrame, quartiles: DataFrame, by: str, value:
     )
     x = F.col(value)
     tails = (
-        values.select(by, value)
+        values.select(by, value, *([weight] if weight else []))
         .join(q.select(by, "_lo_fence", "_hi_fence"), by)
         .groupBy(by)
         .agg(
             F.min(F.when(x >= F.col("_lo_fence"), x)).alias("_wlo"),
             F.max(F.when(x <= F.col("_hi_fence"), x)).alias("_whi"),
-            F.count_if((x < F.col("_lo_fence")) | (x > F.col("_hi_fence"))).alias("Outliers"),
+            _weighted_count((x < F.col("_lo_fence")) | (x > F.col("_hi_fence")), weight).alias("Outliers"),
         )
     )
     return (
@@ -84,6 +85,13 @@ def _box_from_quartiles(values: DataFrame, quartiles: DataFrame, by: str, value:
     )
 
 
+def _weighted_count(condition: Column, weight: str | None) -> Column:
+    """Rows meeting ``condition``, each counted ``weight`` times when given."""
+    if weight is None:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
+
+
 def _quartile_columns(qs: Column) -> list[Column]:
     return [qs[0].alias("Q1"), qs[1].alias("Median"), qs[2].alias("Q3")]
 
@@ -92,15 +100,19 @@ def rate_distribution(rates: DataFrame, by: str = "Test_Name", value: str = "Fai
     """Box-plot statistics of ``value`` per group with exact, linearly interpolated quartiles.
 
     The p-quantile lies at zero-based position p * (N - 1) of the sorted
-    values. Exact percentiles keep one counter per distinct value of each
-    group; per-device failure percentages take few distinct values.
+    values. The values are first counted per (group, value): per-device
+    failure percentages take few distinct values, so this pre-aggregation
+    (combined map-side before its shuffle) leaves a small table, and the
+    frequency-weighted percentile and the whisker pass both read only it.
     """
-    quartiles = rates.groupBy(by).agg(
-        F.count(value).alias("N"),
-        F.percentile(F.col(value), F.array(*[F.lit(p) for p in QUARTILES])).alias("_qs"),
+    freq = rates.groupBy(by, value).agg(F.count(F.lit(1)).alias("_n"))
+    present = F.when(F.col(value).isNotNull(), F.col("_n"))
+    quartiles = freq.groupBy(by).agg(
+        F.coalesce(F.sum(present), F.lit(0)).alias("N"),
+        F.percentile(F.col(value), F.array(*[F.lit(p) for p in QUARTILES]), F.col("_n")).alias("_qs"),
     )
     quartiles = quartiles.select(by, "N", *_quartile_columns(F.col("_qs")))
-    return _box_from_quartiles(rates, quartiles, by, value)
+    return _box_from_quartiles(freq, quartiles, by, value, weight="_n")
 
 
 def approx_rate_distribution(
