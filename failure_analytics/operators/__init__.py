@@ -7,6 +7,7 @@ model fit and a pivot without given values are the only exceptions).
 from failure_analytics.operators.anomalies import (
     anomalous_batches,
     batch_zscores,
+    category_daily_counts,
     daily_failure_counts,
     device_rates,
     device_zscores,
@@ -38,6 +39,7 @@ from failure_analytics.operators.cleaning import (
     normalize_result,
     parse_timestamps,
     preview_logs,
+    reject_summary,
     quarantine_rejects,
     rejects_from_tagged,
     report_aggregates,

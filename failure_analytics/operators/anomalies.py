@@ -97,6 +97,20 @@ def daily_failure_counts(clean: DataFrame, result: str = "Result") -> DataFrame:
     )
 
 
+def category_daily_counts(classified: DataFrame) -> DataFrame:
+    """Failures per calendar day and ``Failure_Category``, on the days a category fails.
+
+    Splits the daily failure count by failure mode, so a spike day can be
+    traced to the category that drives it. One grouped count, combined
+    map-side; no day-by-category grid is built.
+    """
+    return (
+        classified.groupBy(F.to_date("Timestamp").alias("Date"), "Failure_Category")
+        .agg(F.count(F.lit(1)).alias("Daily_Failures"))
+        .orderBy("Date", "Failure_Category")
+    )
+
+
 def spike_bands(daily_counts: DataFrame, window_days: int = 7, sigma: float = 2.5) -> DataFrame:
     """Trailing mean, upper band ``mean + sigma * sample std`` and spike flag per day.
 

@@ -178,6 +178,20 @@ def quarantine_rejects(raw: DataFrame, valid_ranges: DataFrame | None = None) ->
     return rejects_from_tagged(tag_rejects(raw, valid_ranges))
 
 
+def reject_summary(rejects: DataFrame) -> DataFrame:
+    """Rejected rows per ``Reject_Reason`` and ``Batch_ID``, most first.
+
+    Shows which batches feed dirty rows and which check they fail; a missing
+    batch is a group of its own. The counts combine map-side, so a batch
+    holding most rejects still shuffles one partial row per task.
+    """
+    return (
+        rejects.groupBy("Reject_Reason", "Batch_ID")
+        .agg(F.count(F.lit(1)).alias("Rejected_Rows"))
+        .orderBy(F.desc("Rejected_Rows"), F.asc("Reject_Reason"), F.asc_nulls_first("Batch_ID"))
+    )
+
+
 # Step-wise operators -------------------------------------------------------
 
 

@@ -103,6 +103,12 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.quarantine_job(spark, _tables(spark, folder), run_folder(spark, "quarantine_rejects", folder))
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected raw rows per reject reason and batch."""
+    t = _tables(spark, folder)
+    return op.reject_summary(op.quarantine_rejects(t.raw, t.valid_ranges))
+
+
 def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean log and audit as Parquet and CSV; return the stored row counts."""
     return jobs.write_tables(spark, _tables(spark, folder), run_folder(spark, "write_tables", folder))
@@ -215,6 +221,11 @@ def daily_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
     return op.daily_failure_counts(_clean(spark, folder))
 
 
+def category_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per calendar day and failure category."""
+    return op.category_daily_counts(_classified(spark, folder))
+
+
 def spike_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Daily failures with the 7-day trailing band."""
     return op.spike_bands(op.daily_failure_counts(_clean(spark, folder)), 7)

@@ -235,3 +235,24 @@ def test_category_shares_add_up(spark):
     assert cats == {"Timing Failure": 1, "Overcurrent": 2, "Unknown": 2, "Data Corruption": 1}
     share = op.category_share(op.category_summary(classified)).collect()
     assert sum(r["Count"] for r in share) == 6 and abs(sum(r["Share_Pct"] for r in share) - 100) < 0.5
+
+
+def test_category_daily_counts_split_the_daily_failures(spark):
+    day = dt.datetime(2025, 1, 6, 10, 0, 0)
+    rows = (
+        _fails(2, 3, Error_Code="ERR_T01")
+        + _fails(1, 0, Error_Code="ERR_XYZ")
+        + _fails(1, 0, Error_Code="ERR_T01", Timestamp=day + dt.timedelta(days=2))
+    )
+    clean = clean_rows(spark, rows)
+    classified = op.classify_failures(op.extract_failures(clean))
+    out = [tuple(r) for r in op.category_daily_counts(classified).collect()]
+    cat = classified.where("Error_Code = 'ERR_T01'").first()["Failure_Category"]
+    assert sorted(out) == sorted([
+        (dt.date(2025, 1, 6), cat, 2), (dt.date(2025, 1, 6), "Unknown", 1), (dt.date(2025, 1, 8), cat, 1),
+    ])
+    daily = {r["Date"]: r["Daily_Failures"] for r in op.daily_failure_counts(clean).collect() if r["Daily_Failures"]}
+    by_day = {}
+    for d, _, n in out:
+        by_day[d] = by_day.get(d, 0) + n
+    assert by_day == daily

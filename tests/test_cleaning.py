@@ -123,3 +123,15 @@ def test_sort_and_preview_order(spark):
     clean = op.clean_logs(select_log_columns(raw_rows(spark, rows))).repartition(3)
     assert [r["Device_ID"] for r in op.sort_by_time(clean).collect()] == [None, "A", "B", "DEV_001_0001"]
     assert [r["Device_ID"] for r in op.preview_logs(clean, 2).collect()] == [None, "A"]
+
+
+def test_reject_summary_counts_reason_and_batch(spark):
+    missing, out_of_range, _, invalid = op.REJECT_REASONS
+    raw = raw_rows(spark, [
+        {"Voltage": None}, {"Voltage": "n/a"}, {"Temperature": "999"},
+        {"Batch_ID": None, "Result": "MAYBE"}, {"Batch_ID": "Batch_02", "Temperature": "-41"}, {},
+    ])
+    out = [tuple(r) for r in op.reject_summary(op.quarantine_rejects(raw)).collect()]
+    ties = sorted([(out_of_range, "Batch_01", 1), (out_of_range, "Batch_02", 1), (invalid, None, 1)],
+                  key=lambda r: (r[0], r[1] is not None, r[1] or ""))
+    assert out == [(missing, "Batch_01", 2), *ties]
