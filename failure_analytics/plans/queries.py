@@ -472,6 +472,11 @@ def stream_daily_rate(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_table(streams.stream_daily_rate, "stream_daily_rate", spark, folder)
 
 
+def stream_weekly_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Running ISO-week failure rate of the streamed log."""
+    return _stream_table(streams.stream_weekly_rate, "stream_weekly_rate", spark, folder)
+
+
 def stream_batch_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Running batch z-scores of the streamed log."""
     return _stream_table(streams.stream_batch_zscores, "stream_batch_zscores", spark, folder)

@@ -12,6 +12,7 @@ from failure_analytics.streaming.jobs import (
     stream_device_zscores,
     stream_raw_logs,
     stream_spike_days,
+    stream_weekly_rate,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "stream_device_zscores",
     "stream_raw_logs",
     "stream_spike_days",
+    "stream_weekly_rate",
 ]

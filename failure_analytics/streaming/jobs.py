@@ -28,6 +28,7 @@ from failure_analytics.functions.expressions import counts, is_fail, pct
 from failure_analytics.operators import anomalies as an
 from failure_analytics.operators import classify as cl
 from failure_analytics.operators import cleaning as cn
+from failure_analytics.operators.trends import iso_week, iso_year
 from failure_analytics.plans.inputs import is_directory
 from failure_analytics.sources.logs import RAW_SCHEMA, select_log_columns
 from failure_analytics.sources.sinks import write_table
@@ -171,6 +172,22 @@ def stream_daily_rate(spark, source_path, valid_ranges, table_dir, checkpoint_di
     )
 
 
+def stream_weekly_rate(spark, source_path, valid_ranges, table_dir, checkpoint_dir,
+                       trigger=None, max_files_per_trigger=None):
+    """Keep the ISO-week failure rate: ``Year``, ``Week``, ``Total``, ``Failures``, ``Failure_Rate_Pct``.
+
+    Late rows update the week they belong to, however old; the state holds
+    one row per week seen.
+    """
+    clean = _clean_stream(spark, source_path, valid_ranges, max_files_per_trigger)
+    weekly = clean.groupBy(iso_year("Timestamp").alias("Year"), iso_week("Timestamp").alias("Week")).agg(*counts())
+    return _running_aggregate(
+        spark, weekly, f"{table_dir}_state",
+        lambda s: s.withColumn("Failure_Rate_Pct", pct()),
+        table_dir, checkpoint_dir, trigger,
+    )
+
+
 def _group_counts(clean: DataFrame, key: str) -> DataFrame:
     return clean.where(F.col(key).isNotNull()).groupBy(key).agg(*counts())
 

@@ -81,6 +81,17 @@ def test_running_aggregates_match_batch_results(spark):
     assert _rows(spark.read.parquet(f"{out}/daily")) == _rows(op.daily_rate(clean))
 
 
+def test_weekly_rate_stream_stays_current_across_restarts(spark):
+    src, parts = _split_source(2)
+    _add(src, parts[:1], 0)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    st.stream_weekly_rate(spark, src, None, f"{out}/weekly", f"{out}/c", max_files_per_trigger=1)
+    assert _rows(spark.read.parquet(f"{out}/weekly")) == _rows(op.weekly_rate(op.clean_logs(read_logs(spark, src))))
+    _add(src, parts[1:], 1)
+    st.stream_weekly_rate(spark, src, None, f"{out}/weekly", f"{out}/c", max_files_per_trigger=1)
+    assert _rows(spark.read.parquet(f"{out}/weekly")) == _rows(op.weekly_rate(op.clean_logs(read_logs(spark, src))))
+
+
 def test_classified_failure_stream(spark):
     src, parts = _split_source(2)
     _add(src, parts, 0)
