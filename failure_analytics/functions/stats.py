@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ def zscore_columns(
     z_name: str = "Z_Score",
     flag_name: str = "Is_Anomaly",
     z_digits: int = 3,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Append the standard score of ``value`` across all rows and a two-sided flag.
 
@@ -46,8 +49,11 @@ def zscore_columns(
     false, with fewer than two rows or when every value is equal (detected
     exactly with min == max rather than from a floating-point std). The flag
     compares the unrounded score strictly with ``threshold``.
+
+    With ``by``, each row is scored against the rows of its own group; the
+    moments are one row per group, joined back on the group key.
     """
-    moments = df.agg(
+    moments = (df.groupBy(*by) if by else df).agg(
         F.avg(value).alias("_mean"),
         F.stddev_samp(value).alias("_sd"),
         F.min(value).alias("_lo"),
@@ -58,9 +64,9 @@ def zscore_columns(
         (F.col("_n") >= 2) & (F.col("_lo") < F.col("_hi")),
         (F.col(value) - F.col("_mean")) / F.col("_sd"),
     )
+    framed = df.join(moments, list(by)) if by else df.crossJoin(F.broadcast(moments))
     return (
-        df.crossJoin(F.broadcast(moments))
-        .withColumn("_z", z)
+        framed.withColumn("_z", z)
         .withColumn(z_name, rnd(F.col("_z"), z_digits))
         .withColumn(flag_name, F.coalesce(F.abs(F.col("_z")) > F.lit(float(threshold)), F.lit(False)))
         .drop("_mean", "_sd", "_lo", "_hi", "_n", "_z")

@@ -6,6 +6,7 @@ model fit and a pivot without given values are the only exceptions).
 
 from failure_analytics.operators.anomalies import (
     anomalous_batches,
+    batch_test_zscores,
     batch_zscores,
     category_daily_counts,
     daily_failure_counts,

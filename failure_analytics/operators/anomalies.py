@@ -41,6 +41,24 @@ def batch_zscores(clean: DataFrame, threshold: float = 2.5) -> DataFrame:
     return zscore(group_rates(clean, "Batch_ID"), threshold).orderBy("Batch_ID")
 
 
+def batch_test_zscores(clean: DataFrame, threshold: float = 2.5) -> DataFrame:
+    """Failure rate of every (Test_Name, Batch_ID) and its z-score among the batches of that test.
+
+    Localises an anomalous batch to the tests it fails: each batch's rate on
+    a test is compared with the same test's rates in the other batches. The
+    pair counts combine map-side, and the moments are one row per test.
+    """
+    keyed = clean.where(F.col("Batch_ID").isNotNull() & F.col("Test_Name").isNotNull())
+    rates = (
+        keyed.groupBy("Test_Name", "Batch_ID")
+        .agg(*counts())
+        .withColumn("Failure_Rate", F.try_divide(F.col("Failures"), F.col("Total")))
+    )
+    return zscore_columns(rates, "Failure_Rate", threshold, "Z_Score", "Is_Anomaly", by=["Test_Name"]).orderBy(
+        "Test_Name", "Batch_ID"
+    )
+
+
 def anomalous_batches(batch_scores: DataFrame) -> DataFrame:
     """Flagged batches of :func:`batch_zscores` with their rate in percent, by Batch_ID."""
     return (

@@ -211,6 +211,11 @@ def batch_zscores(spark: SparkSession, folder: str) -> DataFrame:
     return op.batch_zscores(_clean(spark, folder), 2.5)
 
 
+def batch_test_zscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-scores of each batch's failure rate among the batches of the same test, threshold 2.5."""
+    return op.batch_test_zscores(_clean(spark, folder), 2.5)
+
+
 def anomalous_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batches flagged by z-score."""
     return op.anomalous_batches(op.batch_zscores(_clean(spark, folder), 2.5))

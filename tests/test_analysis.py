@@ -256,3 +256,21 @@ def test_category_daily_counts_split_the_daily_failures(spark):
     for d, _, n in out:
         by_day[d] = by_day.get(d, 0) + n
     assert by_day == daily
+
+
+def test_batch_test_zscores_score_within_each_test(spark):
+    rows = []
+    for b in range(1, 7):
+        batch = f"Batch_{b:02d}"
+        # Test A: batch 6 fails far more often than the others; test B is uniform.
+        rows += _fails(9 if b == 6 else 1, 11 if b == 6 else 19, Batch_ID=batch, Test_Name="A")
+        rows += _fails(1, 9, Batch_ID=batch, Test_Name="B")
+    out = op.batch_test_zscores(clean_rows(spark, rows)).collect()
+    a = {r["Batch_ID"]: r for r in out if r["Test_Name"] == "A"}
+    b = [r for r in out if r["Test_Name"] == "B"]
+    rates = np.array([a[k]["Failure_Rate"] for k in sorted(a)])
+    z = (rates - rates.mean()) / rates.std(ddof=1)
+    assert [a[k]["Z_Score"] for k in sorted(a)] == [round(v, 3) + 0.0 for v in z]
+    assert a["Batch_06"]["Failure_Rate"] == 0.45
+    assert all(r["Z_Score"] is None and not r["Is_Anomaly"] for r in b)
+    assert [(r["Test_Name"], r["Batch_ID"]) for r in out] == sorted((r["Test_Name"], r["Batch_ID"]) for r in out)
