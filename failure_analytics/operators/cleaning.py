@@ -67,17 +67,36 @@ def _bounds_row(valid_ranges: DataFrame | None, readings: Sequence[str]) -> Data
     return valid_ranges.agg(*aggs)
 
 
+def _default_bounds_row(spark, readings: Sequence[str]) -> DataFrame:
+    """The built-in valid ranges as the same one-row shape as :func:`_bounds_row`.
+
+    An inline one-row table rather than literal columns, so the optimizer
+    treats the bounds as columns of the joined side exactly as it does a rule
+    table, and the rows never leave the JVM.
+    """
+    def sql_double(v):
+        return "CAST(NULL AS DOUBLE)" if v is None else f"CAST({float(v)!r} AS DOUBLE)"
+
+    values, names = [], []
+    for c in readings:
+        lo, hi = DEFAULT_VALID_RANGES.get(c, (None, None))
+        values += [sql_double(lo), sql_double(hi)]
+        names += [f"_lo_{c}", f"_hi_{c}"]
+    return spark.sql(f"SELECT * FROM VALUES ({', '.join(values)}) AS bounds({', '.join(names)})")
+
+
 def _attach_bounds(df: DataFrame, valid_ranges: DataFrame | None, readings: Sequence[str]):
-    """Return ``(frame, lo, hi, bound_columns)`` with bound lookups for each reading."""
+    """Return ``(frame, lo, hi, bound_columns)`` with bound lookups for each reading.
+
+    The bounds always arrive as a broadcast one-row side, built-in ones
+    included. Besides making rule tables and defaults one plan, the join
+    keeps the parsed readings in the projection below it: without it the
+    optimizer folds that projection into the reject filter and parses each
+    reading once per reference, several times slower.
+    """
     bounds = _bounds_row(valid_ranges, readings)
     if bounds is None:
-        def lo(c):
-            return F.lit(DEFAULT_VALID_RANGES[c][0]).cast("double")
-
-        def hi(c):
-            return F.lit(DEFAULT_VALID_RANGES[c][1]).cast("double")
-
-        return df, lo, hi, []
+        bounds = _default_bounds_row(df.sparkSession, readings)
     joined = df.crossJoin(F.broadcast(bounds))
     return joined, (lambda c: F.col(f"_lo_{c}")), (lambda c: F.col(f"_hi_{c}")), bounds.columns
 

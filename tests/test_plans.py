@@ -45,3 +45,18 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert sorted(map(tuple, queries.device_zscores(spark, folder).collect())) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_built_in_bounds_parse_each_value_once(spark):
+    from failure_analytics import operators as op
+    from failure_analytics.sources.logs import read_logs, read_valid_ranges
+
+    folder = data_folder("sf0.001")
+    raw = read_logs(spark, f"{folder}/test_logs.parquet")
+    with_table = _plan(op.clean_logs(raw, read_valid_ranges(spark, f"{folder}/valid_ranges.parquet")))
+    built_in = _plan(op.clean_logs(raw))
+    # The parsed readings stay in one projection below the bounds join in both
+    # plans; were the reject filter folded into that projection, the parse
+    # expressions would be repeated once per reference.
+    assert built_in.count("try_cast") == with_table.count("try_cast")
+    assert "LocalTableScan" in built_in and "ExistingRDD" not in built_in
