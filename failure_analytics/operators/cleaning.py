@@ -214,9 +214,22 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
 # Step-wise operators -------------------------------------------------------
 
 
+def _computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` with ``columns`` replaced, each evaluated once per row.
+
+    The new values pass through a one-element ``inline`` generator. A later
+    filter on them cannot be pushed below a generator, so the optimizer never
+    copies the parsing expressions into that filter as well as into the
+    projection (chained steps would otherwise parse each value once per step).
+    """
+    names = df.columns
+    values = F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()])))
+    return df.select(*[c for c in names if c not in columns], values).select(*names)
+
+
 def coerce_numeric(raw: DataFrame, readings: Sequence[str] = READINGS) -> DataFrame:
     """Turn the reading columns into doubles; text that is no number becomes NULL."""
-    return raw.withColumns({c: parse_reading(F.col(c)) for c in readings})
+    return _computed_once(raw, {c: parse_reading(F.col(c)) for c in readings})
 
 
 def drop_missing(df: DataFrame, readings: Sequence[str] = READINGS) -> DataFrame:
@@ -232,12 +245,12 @@ def filter_ranges(df: DataFrame, valid_ranges: DataFrame | None = None, readings
 
 def parse_timestamps(df: DataFrame) -> DataFrame:
     """Parse ``Timestamp`` as a zone-less timestamp and drop rows where it is not valid."""
-    return df.withColumn("Timestamp", parse_timestamp(F.col("Timestamp"))).where(F.col("Timestamp").isNotNull())
+    return _computed_once(df, {"Timestamp": parse_timestamp(F.col("Timestamp"))}).where(F.col("Timestamp").isNotNull())
 
 
 def normalize_result(df: DataFrame) -> DataFrame:
     """Strip and upper-case ``Result`` and keep rows reading PASS or FAIL."""
-    return df.withColumn("Result", normalized_result_expr(F.col("Result"))).where(F.col("Result").isin(PASS, FAIL))
+    return _computed_once(df, {"Result": normalized_result_expr(F.col("Result"))}).where(F.col("Result").isin(PASS, FAIL))
 
 
 def fill_error_code(df: DataFrame) -> DataFrame:

@@ -60,3 +60,10 @@ def test_built_in_bounds_parse_each_value_once(spark):
     # expressions would be repeated once per reference.
     assert built_in.count("try_cast") == with_table.count("try_cast")
     assert "LocalTableScan" in built_in and "ExistingRDD" not in built_in
+
+
+def test_chained_cleaning_steps_parse_each_value_once(spark):
+    plan = _plan(queries.normalize_result(spark, data_folder("sf0.001")))
+    # Four readings and one timestamp, each cast once (plus the reading's
+    # stripped fallback): the step filters must not repeat the parsing.
+    assert plan.count("try_cast") == _plan(queries.coerce_numeric(spark, data_folder("sf0.001"))).count("try_cast") + 1
