@@ -177,6 +177,27 @@ def report_aggregates(reason: Column | str = "Reject_Reason") -> list[Column]:
     ]
 
 
+def report_indicators(reason: str = "Reject_Reason") -> dict[str, Column]:
+    """0/1 columns, one per check plus ``_kept``, whose sums give the audit counters.
+
+    For an observed audit: Spark evaluates observed metrics row by row
+    outside generated code, so the comparisons belong in the projection and
+    the metrics should be plain sums of these columns. The flags compare a
+    small integer code (the reason's position, 0 for a kept row), which
+    measured about twice as fast as comparing the reason strings.
+    """
+    code = F.coalesce(F.array_position(F.array(*[F.lit(x) for x in REJECT_REASONS]), F.col(reason)), F.lit(0))
+    flags = {f"_{name}": (code == F.lit(i + 1)).cast("long") for i, name in enumerate(REPORT_COLUMNS[: len(REJECT_REASONS)])}
+    flags["_kept"] = (code == F.lit(0)).cast("long")
+    return flags
+
+
+def report_from_indicator_sums(sums: dict[str, int | None]) -> tuple[int, ...]:
+    """The six audit counters, in report order, from the sums of :func:`report_indicators`."""
+    per_check = [int(sums[f"_{name}"] or 0) for name in REPORT_COLUMNS[: len(REJECT_REASONS)]]
+    return (*per_check, sum(per_check), int(sums["_kept"] or 0))
+
+
 def clean_logs(raw: DataFrame, valid_ranges: DataFrame | None = None) -> DataFrame:
     """Typed, validated log: one row per surviving raw row, repeats kept, unordered.
 

@@ -46,10 +46,14 @@ def write_clean_log(spark: SparkSession, tables: LogTables, path: str) -> tuple[
     results, not the raw log.
     """
     audit = Observation("cleaning_audit")
-    tagged = cn.tag_rejects(tables.raw, tables.valid_ranges).observe(audit, *cn.report_aggregates())
+    flags = cn.report_indicators()
+    tagged = (
+        cn.tag_rejects(tables.raw, tables.valid_ranges)
+        .withColumns(flags)
+        .observe(audit, *[F.sum(c).alias(c) for c in flags])
+    )
     write_table(cn.clean_from_tagged(tagged), path)
-    metrics = audit.get
-    report = spark.createDataFrame([tuple(int(metrics[c]) for c in cn.REPORT_COLUMNS)], REPORT_SCHEMA)
+    report = spark.createDataFrame([cn.report_from_indicator_sums(audit.get)], REPORT_SCHEMA)
     return spark.read.parquet(path), report
 
 

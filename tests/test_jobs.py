@@ -55,3 +55,14 @@ def test_write_tables_round_trip(spark):
     assert text.startswith("Timestamp,Device_ID,Batch_ID")
     assert ',"",' in text
     assert ",," in text or text.count("\n,") > 0
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.001"])
+def test_observed_audit_equals_the_audit_query(spark, data):
+    from failure_analytics import operators as op
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = LogTables.from_folder(spark, data_folder(data))
+    jobs.clean_logs_job(spark, tables, out)
+    written = [tuple(r) for r in spark.read.parquet(f"{out}/cleaning_report").collect()]
+    assert written == [tuple(r) for r in op.cleaning_report(tables.raw, tables.valid_ranges).collect()]
