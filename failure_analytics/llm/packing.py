@@ -37,16 +37,43 @@ def _word_ids(path: str):
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    memo = BoundedMemo()
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    memo = BoundedMemo(700_000)
+
+    def encode(words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words of any kind; those of letters only are encoded as one text and parted at word ends."""
+        texts = {w: w.decode() for w in words}
+        letters = [w for w in words if texts[w].lower().isalpha()]
+        joined = tokenizer.encode_batch_fast([" ".join(texts[w] for w in letters)], add_special_tokens=False)[0]
+        packed = np.array(joined.ids, "<u4")
+        stops = (np.flatnonzero(ends_word[packed]) + 1).tolist()
+        if len(stops) != len(letters):
+            letters, stops = [], []
+        codes = {w: packed[a:b].tobytes() for w, a, b in zip(letters, [0, *stops], stops)}
+        others = [w for w in words if w not in codes]
+        found = tokenizer.encode_batch_fast([texts[w] for w in others], add_special_tokens=False)
+        return codes | {w: np.array(code.ids, "<u4").tobytes() for w, code in zip(others, found)}
+
+    signs = encode([b",", b"."])
 
     def ids(words: list[bytes]) -> bytes:
-        unseen = [w for w in dict.fromkeys(words) if w not in memo]
-        codes = tokenizer.encode_batch_fast([w.decode() for w in unseen], add_special_tokens=False)
-        new = {w: np.array(code.ids, "<u4").tobytes() for w, code in zip(unseen, codes)}
-        packed = b"".join([new[w] if w in new else memo[w] for w in words])
-        for word, code in new.items():
-            memo.add(word, code)
-        return packed
+        codes = list(map(memo.get, words))
+        if None in codes:
+            # A comma or full stop after a letter is a token of its own.
+            parts = {}
+            for word in {w for w, code in zip(words, codes) if code is None}:
+                signed = word[-1:] in signs and word[:-1].decode().lower()[-1:].isalpha()
+                parts[word] = (word[:-1], word[-1:]) if signed else (word, b"")
+            stems = {stem: memo.get(stem) for stem, _ in parts.values()}
+            new = encode([stem for stem, code in stems.items() if code is None])
+            for word, (stem, sign) in parts.items():
+                new[word] = (stems[stem] or new[stem]) + signs.get(sign, b"")
+            codes = [new[w] if code is None else code for w, code in zip(words, codes)]
+            for word, code in new.items():
+                memo.add(word, code)
+        return b"".join(codes)
 
     return ids
 
@@ -57,7 +84,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048)
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document
     before it), ``length`` and ``ids`` (packed little-endian unsigned 32-bit).
     Each document ends with id 0; a null text counts as empty and is this id
-    alone. The vocabulary drops white space, so words are encoded one by one.
+    alone. The vocabulary drops white space, so each word is encoded once and remembered.
     Repeated rows are packed as often as they occur; other columns are ignored.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -67,7 +94,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             for row in range(batch.num_rows):
-                packed = encode((batch.column(1)[row].as_py() or "").encode().split()) + end
+                packed = encode((batch.column(1)[row].as_py() or "").encode().lower().split()) + end
                 cuts = range(0, len(packed), 4 * capacity)
                 pieces = [packed[c : c + 4 * capacity] for c in cuts]
                 yield pa.RecordBatch.from_pydict(

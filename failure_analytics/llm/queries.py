@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failure_analytics.llm import byte_bpe, html_text, packing, quality, sharding, simhash, warc
+from failure_analytics.llm import byte_bpe, html_text, packing, quality, sharding, simhash, topk, warc
 from failure_analytics.llm.common import new_shared_folder, read_table, written
 
 
@@ -66,6 +66,12 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th vector, the five others with the largest inner products."""
+    vectors = written(topk.quantized(read_table(spark, folder, "embeddings")), "vectors")
+    return topk.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def visible_text(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page."""
     return html_text.extract_text(read_table(spark, folder, "pages")).drop("html")
