@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failure_analytics.llm import byte_bpe, html_text, packing, quality, sharding, simhash, topk, warc
+from failure_analytics.llm import byte_bpe, html_text, ngram_lm, packing, quality, repeated_spans, sharding, simhash, topk, warc
 from failure_analytics.llm.common import new_shared_folder, read_table, written
 
 
@@ -41,6 +41,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents"), words=3, max_bits=2)
 
 
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut strings of 100 bytes that occurred earlier in the corpus from every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeated_spans.remove_repeats(docs, length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to byte-level tokens and decode them again."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -53,6 +60,17 @@ def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a language model learnt from nine tenths of them.
+
+    Documents whose ``doc_id``, as text, has a CRC-32 divisible by ten are held out.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0)
+    model = ngram_lm.train(docs.where("not held_out"))
+    return ngram_lm.score(docs, model).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document and judge it by the usual range of its language and source."""
     docs = quality.measured(read_table(spark, folder, "documents")).drop("text", "n_chars")
