@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from failure_analytics.llm.common import written
 from failure_analytics.llm.shared_index import SharedIndex
@@ -33,7 +34,7 @@ TASK_BYTES = 4 << 20
 
 
 def anchors(text: bytes, length: int):
-    """Yield arrays (start, strings, anchor hash): runs of strings that share one anchor."""
+    """Yield arrays (start, strings, anchor hash, anchor's place): runs of strings that share one anchor."""
     if len(text) < length:
         return
     slots = length - ANCHOR + 1
@@ -53,7 +54,8 @@ def anchors(text: bytes, length: int):
             least = np.minimum(least[: len(least) - slots + span], least[slots - span :])
         starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         strings = np.diff(np.append(starts, len(least)))
-        yield base + starts, strings, mixed[(least[starts] & np.uint64(0xFFFFFF)).astype("int64")].view("int64")
+        places = (least[starts] & np.uint64(0xFFFFFF)).astype("int64")
+        yield base + starts, strings, mixed[places].view("int64"), base + places
 
 
 def equal_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,7 +132,8 @@ def equal_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
 
 def _stretches(docs: DataFrame, repeated: SharedIndex, copies: SharedIndex, length: int) -> DataFrame:
     """Text around repeated anchors: where it starts, its number of strings, a digest and the bytes."""
-    schema = "row_key long, doc_id long, start long, strings int, anchor long, digest binary, bytes binary"
+    schema = "row_key long, doc_id long, start long, strings int, anchor long, digest binary, bytes binary, sides array<long>"
+    side = (length - ANCHOR) // 2
 
     def convert(batches):
         for batch in batches:
@@ -144,7 +147,7 @@ def _stretches(docs: DataFrame, repeated: SharedIndex, copies: SharedIndex, leng
                 continue
             counts = repeated.find(np.concatenate([x[3] for x in found]))
             at, out = 0, []
-            for row, starts, strings, hashes in found:
+            for row, starts, strings, hashes, places in found:
                 times = counts[at : at + len(starts)]
                 at += len(starts)
                 flagged = np.flatnonzero(times)
@@ -156,10 +159,13 @@ def _stretches(docs: DataFrame, repeated: SharedIndex, copies: SharedIndex, leng
                     if times[i] > COMMON:
                         for s in range(start, start + n):
                             digest = hashlib.md5(text[s : s + length]).digest()
-                            out.append((keys[row], ids[row], s, 1, int.from_bytes(digest[:8], "little", signed=True), digest, None))
+                            out.append((keys[row], ids[row], s, 1, int.from_bytes(digest[:8], "little", signed=True), digest, None, None))
                     else:
                         data = text[start : start + n + length - 1]
-                        out.append((keys[row], ids[row], start, n, hashes[i], hashlib.md5(data).digest(), data))
+                        at_anchor = int(places[i]) - start
+                        left, right = data[max(0, at_anchor - side) : at_anchor + ANCHOR], data[at_anchor : at_anchor + ANCHOR + side]
+                        sides = [xxh64_intdigest(x, k) >> 1 for k, x in enumerate((left, right)) if len(x) == ANCHOR + side]
+                        out.append((keys[row], ids[row], start, n, hashes[i], hashlib.md5(data).digest(), data, sides))
                 if len(out) > 50_000:
                     yield _rows(out)
                     out = []
@@ -167,7 +173,7 @@ def _stretches(docs: DataFrame, repeated: SharedIndex, copies: SharedIndex, leng
                 yield _rows(out)
 
     def _rows(out):
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
         names = [x.split()[0] for x in schema.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
@@ -235,10 +241,14 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     place = F.struct("doc_id", "start")
     firsts = written(
-        stretches.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.first("bytes").alias("bytes")), "first-stretches"
+        stretches.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.first("bytes").alias("bytes"), F.first("sides").alias("sides")),
+        "first-stretches",
     )
-    different = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    compared = written(firsts.where("bytes is not null").join(different, "anchor", "left_semi"), "different-stretches")
+    # An equal string reaches at least half its other bytes to one side of the anchor, so
+    # stretches that share neither side with another one have none.
+    sides = firsts.select("digest", F.explode("sides").alias("side"))
+    shared = sides.groupBy("side").agg(F.count("*").alias("n")).where("n > 1")
+    compared = written(firsts.join(sides.join(shared, "side", "left_semi"), "digest", "left_semi"), "different-stretches")
     total = compared.agg(F.coalesce(F.sum(F.length("bytes")), F.lit(0))).first()[0]
     dealt = compared.select("anchor", "digest", "first.doc_id", "first.start", "bytes").repartition(total // TASK_BYTES + 1, "anchor")
     parts = written(_compared(dealt, length), "compared-stretches")
