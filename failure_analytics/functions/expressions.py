@@ -36,7 +36,7 @@ NUMBER_CHARS = "0123456789+-.eE"
 # Infinity spelled inf or infinity with an optional sign (compared lower-cased).
 INFINITY_SPELLINGS = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 # The only accepted timestamp layout, yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 PASS = "PASS"
 FAIL = "FAIL"

@@ -21,8 +21,9 @@ def group_rates(clean: DataFrame, key: str, result: str = "Result") -> DataFrame
     return (
         clean.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(*counts(result))
-        .withColumn("Failure_Rate", F.try_divide(F.col("Failures"), F.col("Total")))
+        # In this order, the moments and the scores share one scan and shuffle.
+        .agg(*reversed(counts(result)))
+        .select(key, "Total", "Failures", F.try_divide(F.col("Failures"), F.col("Total")).alias("Failure_Rate"))
     )
 
 
@@ -51,8 +52,10 @@ def batch_test_zscores(clean: DataFrame, threshold: float = 2.5) -> DataFrame:
     keyed = clean.where(F.col("Batch_ID").isNotNull() & F.col("Test_Name").isNotNull())
     rates = (
         keyed.groupBy("Test_Name", "Batch_ID")
-        .agg(*counts())
-        .withColumn("Failure_Rate", F.try_divide(F.col("Failures"), F.col("Total")))
+        .agg(*reversed(counts()))
+        .select(
+            "Test_Name", "Batch_ID", "Total", "Failures", F.try_divide(F.col("Failures"), F.col("Total")).alias("Failure_Rate")
+        )
     )
     return zscore_columns(rates, "Failure_Rate", threshold, "Z_Score", "Is_Anomaly", by=["Test_Name"]).orderBy(
         "Test_Name", "Batch_ID"
@@ -97,20 +100,19 @@ def top_outlier_devices(outliers: DataFrame, n: int = 10) -> DataFrame:
 def daily_failure_counts(clean: DataFrame, result: str = "Result") -> DataFrame:
     """Failures per calendar day from the first to the last failure day, gaps as 0.
 
-    The day spine is generated from the one-row span of failure days, so its
-    size is the number of days covered, and the join with the per-day counts
-    involves one row per day on each side.
+    Each failure day also yields the days up to the next one, so the log is
+    read once and the window runs over one row per failure day.
     """
     daily = (
         clean.where(is_fail(result))
         .groupBy(F.to_date("Timestamp").alias("Date"))
         .agg(F.count(F.lit(1)).alias("Daily_Failures"))
     )
-    span = daily.agg(F.min("Date").alias("_first"), F.max("Date").alias("_last"))
-    spine = span.select(F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))).alias("Date"))
+    until = F.coalesce(F.date_sub(F.lead("Date").over(Window.orderBy("Date")), 1), F.col("Date"))
+    days = daily.where(F.col("Date").isNotNull()).withColumn("_until", until)
     return (
-        spine.join(daily, "Date", "left")
-        .select("Date", F.coalesce(F.col("Daily_Failures"), F.lit(0)).cast("long").alias("Daily_Failures"))
+        days.select("Daily_Failures", F.posexplode(F.sequence("Date", "_until", F.expr("INTERVAL 1 DAY"))).alias("_gap", "Date"))
+        .select("Date", F.when(F.col("_gap") == 0, F.col("Daily_Failures")).otherwise(0).cast("long").alias("Daily_Failures"))
         .orderBy("Date")
     )
 

@@ -42,11 +42,7 @@ def condition_failure_model(
     empty = spark.createDataFrame([], MODEL_SCHEMA)
     data = clean.select(*[F.col(f).cast("double").alias(f) for f in features], is_fail(result).cast("double").alias("label"))
     data = data.dropna()
-    # Each solver iteration is one pass over these five numbers per row; spread
-    # them over at least one partition per core (large inputs already are).
-    cores = spark.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
+    # Each solver iteration is one pass over these five numbers per row.
     data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         spans = data.agg(
@@ -59,10 +55,7 @@ def condition_failure_model(
         glr = GeneralizedLinearRegression(
             family="binomial", link="logit", maxIter=max_iter, tol=tol, regParam=0.0, fitIntercept=True
         )
-        try:
-            model = glr.fit(assembled)
-        except Exception:
-            return empty
+        model = glr.fit(assembled)
         summary = model.summary
         coefs = [float(model.intercept), *[float(c) for c in model.coefficients]]
         separated = summary.deviance <= 1e-9 * spans["n"]

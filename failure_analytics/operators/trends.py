@@ -89,3 +89,18 @@ def weekly_rate_by_test(clean: DataFrame, by_year: bool = False, result: str = "
         .select("Week", "Total", "Failures", "Failure_Rate_Pct", "Test_Name")
         .orderBy("Test_Name", "Week")
     )
+
+
+def error_code_weekly_counts(failures: DataFrame) -> DataFrame:
+    """Failures per error code and ISO week, with the change from the week before.
+
+    A week without failures counts as 0, so a code's first week is all change.
+    """
+    weekly = failures.groupBy("Error_Code", F.trunc("Timestamp", "week").alias("_monday")).agg(F.count("*").alias("Failures"))
+    w = Window.partitionBy("Error_Code").orderBy("_monday")
+    follows = F.date_sub("_monday", 7) == F.lag("_monday").over(w)
+    before = F.when(follows, F.lag("Failures").over(w)).otherwise(0)
+    return weekly.select(
+        "Error_Code", iso_year("_monday").alias("Year"), iso_week("_monday").alias("Week"), "Failures",
+        (F.col("Failures") - before).alias("Change"),
+    ).orderBy("Error_Code", "Year", "Week")

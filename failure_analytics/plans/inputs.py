@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -94,9 +96,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return output_root(spark) + "/_checkpoints"
 
 
+def job_folder(spark: SparkSession, job: str, source_folder: str) -> str:
+    """Stable folder of ``job`` for the tables in ``source_folder``; no other source shares it."""
+    source = source_folder.rstrip("/")
+    key = hashlib.sha256(source.encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{os.path.basename(source)}-{key}/{job}"
+
+
 def run_folder(spark: SparkSession, job: str, source_folder: str) -> str:
-    """Stable output folder of ``job`` run over the tables in ``source_folder``."""
-    return f"{output_root(spark)}/{os.path.basename(source_folder.rstrip('/'))}/{job}"
+    """A new output folder for one run of ``job``, so that results of earlier runs stay readable."""
+    return f"{job_folder(spark, job, source_folder)}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
 def scratch_folder(spark: SparkSession, job: str) -> str:

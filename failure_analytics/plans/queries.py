@@ -11,15 +11,16 @@ returning the published table.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from failure_analytics import operators as op
 from failure_analytics import streaming as streams
+from failure_analytics.operators import retests as retests_op
+from failure_analytics.operators import trends
 from failure_analytics.operators.cleaning import CLEAN_SCHEMA
 from failure_analytics.plans import jobs
-from failure_analytics.plans.inputs import LogTables, checkpoint_root, run_folder, scratch_folder, table_path
+from failure_analytics.plans.inputs import LogTables, job_folder, run_folder, scratch_folder, table_path
 
 
 def _tables(spark: SparkSession, folder: str) -> LogTables:
@@ -122,6 +123,17 @@ def extract_failures(spark: SparkSession, folder: str) -> DataFrame:
     return op.extract_failures(_clean(spark, folder))
 
 
+def error_code_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per error code and ISO week, to see which codes are rising."""
+    return trends.error_code_weekly_counts(op.extract_failures(_clean(spark, folder)))
+
+
+def retest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a failed run is followed by a pass of the same device and test, over both logs."""
+    retests = LogTables.from_folder(spark, folder, "retest_logs").clean
+    return retests_op.retest_outcomes(_clean(spark, folder).unionByName(retests))
+
+
 def classify_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Failures with their taxonomy category."""
     return _classified(spark, folder)
@@ -425,16 +437,14 @@ def build_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams --------------------------------------------------------------------
 #
-# Each call runs its stream over everything in the folder's log with a fresh
-# checkpoint and output folder, then returns the published table. Production
-# use calls the functions of failure_analytics.streaming with stable paths,
-# which resume where the last completed micro-batch ended.
+# Each call runs its stream over the files that have arrived in the folder's log
+# since the last call, then returns the published table. The checkpoint lies
+# beside the output, so that both are kept or lost together.
 
 
 def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
-    run = uuid.uuid4().hex
-    out = f"{run_folder(spark, name, folder)}/{run}"
-    return out, f"{checkpoint_root(spark)}/failure_analytics/streams/{name}-{run}"
+    out = job_folder(spark, name, folder)
+    return out, f"{out}/_checkpoint"
 
 
 def stream_clean_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,9 +28,10 @@ CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "nullValue": "\u0001", "emptyValue": ""
 def write_table(df: DataFrame, path: str, format: str = "parquet") -> str:
     """Write ``df`` to the folder ``path``, replacing any earlier content.
 
-    The overwrite is all-or-nothing per folder from a reader's point of view:
-    a rerun after a failed write replaces the partial output, so a folder
-    never holds the rows of two runs.
+    A rerun after a failed write replaces the partial output, so a folder never
+    holds the rows of two runs. The earlier content is deleted before the new
+    content is complete; readers that must not see the gap need a new folder
+    for each run.
     """
     writer = df.write.mode("overwrite")
     if format == "csv":

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,11 @@ from failure_analytics.sources.logs import RAW_SCHEMA, select_log_columns
 from failure_analytics.sources.sinks import write_table
 
 BATCH_COLUMN = "micro_batch"
+# Files of one micro-batch, which bounds what a stream holds at once.
+MAX_FILES = 1000
+# Spark forgets files much older than the newest and would skip them when they
+# arrive late; at this age none is skipped, and all file names stay in the checkpoint.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_raw_logs(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,9 +52,16 @@ def stream_raw_logs(spark: SparkSession, path: str, max_files_per_trigger: int |
     if not is_directory(spark, source):
         parent, _, name = source.rpartition("/")
         source = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    try:
+        select_log_columns(spark.read.parquet(source))  # fails when a column is missing
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no file has arrived yet
+            raise
+    reader = (
+        spark.readStream.schema(RAW_SCHEMA)
+        .option("maxFilesPerTrigger", int(max_files_per_trigger or MAX_FILES))
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     return select_log_columns(reader.parquet(source))
 
 

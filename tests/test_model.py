@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from failure_analytics import operators as op
 from tests.conftest import clean_rows
@@ -42,3 +43,16 @@ def test_no_rows_without_finite_maximum(spark):
     assert op.condition_failure_model(clean_rows(spark, separable)).count() == 0
     constant = [{"Temperature": float(t), "Result": "FAIL" if t % 3 == 0 else "PASS"} for t in range(100)]
     assert op.condition_failure_model(clean_rows(spark, constant)).count() == 0
+
+
+def test_a_failing_solver_is_an_error(spark, monkeypatch):
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    def fail(self, data):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", fail)
+    rows = [{"Temperature": 20.0 + t, "Voltage": 1 + t % 7 / 10, "Frequency": 2 + t % 5 / 10, "Execution_Time": 90.0 + t % 11,
+             "Result": "FAIL" if t % 3 else "PASS"} for t in range(60)]
+    with pytest.raises(RuntimeError, match="executor lost"):
+        op.condition_failure_model(clean_rows(spark, rows))

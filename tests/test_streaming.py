@@ -7,9 +7,11 @@ import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from failure_analytics import operators as op
 from failure_analytics import streaming as st
+from failure_analytics.plans import queries
 from failure_analytics.sources.logs import read_logs
 from tests.conftest import data_folder
 
@@ -99,3 +101,31 @@ def test_classified_failure_stream(spark):
     st.stream_classified_failures(spark, src, None, None, f"{out}/failures", f"{out}/c", max_files_per_trigger=1)
     expected = op.classify_failures(op.extract_failures(op.clean_logs(read_logs(spark, src))))
     assert _rows(st.read_appended(spark, f"{out}/failures", "x int")) == _rows(expected)
+
+
+def test_files_that_arrive_late_with_an_old_date_are_read(spark):
+    src, parts = _split_source(2)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, part in enumerate(parts):
+        _add(src, [part], i)
+        if i:
+            old = os.path.getmtime(os.path.join(src, "part-000.parquet")) - 10 * 86400
+            os.utime(os.path.join(src, f"part-{i:03d}.parquet"), (old, old))
+        st.stream_clean_logs(spark, src, None, f"{out}/clean", f"{out}/rejects", f"{out}/checkpoint")
+    assert st.read_appended(spark, f"{out}/clean", "x int").count() == op.clean_logs(read_logs(spark, src)).count()
+
+
+def test_a_file_without_a_required_column_is_an_error(spark):
+    src, parts = _split_source(1)
+    _add(src, [parts[0].drop_columns(["Voltage"])], 0)
+    with pytest.raises(ValueError, match="Voltage"):
+        st.stream_raw_logs(spark, src)
+
+
+def test_a_registered_stream_resumes(spark):
+    src, parts = _split_source(2)
+    os.mkdir(os.path.join(src, "test_logs.parquet"))
+    for i, part in enumerate(parts):
+        _add(os.path.join(src, "test_logs.parquet"), [part], i)
+        got = queries.stream_clean_logs(spark, src)
+    assert _rows(got) == _rows(queries.clean_logs(spark, src))
