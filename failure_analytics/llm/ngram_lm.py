@@ -108,11 +108,10 @@ class Tile:
         """``pairs``: sorted (context - first context) * span + follower - first follower."""
         pointers, pointer_width = EliasFano.encode(np.searchsorted(pairs, np.arange(span + 1) * span))
         followers, follower_width = EliasFano.encode(pairs)
-        # 256 levels: the means of equally many probabilities each.
+        # 256 evenly spaced levels: no logarithm is off by more than half a step.
         logs = np.log10(probability)
-        edges = np.unique(np.quantile(logs, np.arange(1, 256) / 256))
-        codes = np.searchsorted(edges, logs, side="right").astype("u1")
-        levels = np.bincount(codes, logs, 256) / np.maximum(np.bincount(codes, minlength=256), 1)
+        levels = np.linspace(logs.min(), logs.max(), 256)
+        codes = np.rint((logs - levels[0]) * (255 / max(levels[-1] - levels[0], 1e-9))).astype("u1")
         store = lambda name, x: (save_array(folder, name, x), x.dtype.str)
         return {
             "context": context, "follower": follower, "span": span,
