@@ -2,12 +2,13 @@
 
 Every string of ``length`` bytes contains an anchor: the 24 bytes with the
 smallest hash among its 24-byte parts. Equal strings have equal anchors, so only
-text around anchors that occur more than once can repeat. Such stretches are
-sent to tasks by anchor. Equal stretches are settled by comparing places; of
-the different ones, each task builds the Burrows-Wheeler transform with common
-prefixes, for all stretches together and column by column: every round inserts
-one more symbol of each stretch and rewrites the files that hold both arrays.
-Suffixes with ``length`` common bytes are then neighbours.
+text around anchors that occur more than once can repeat. Equal stretches of
+such text are settled by comparing places. Different ones are cut into blocks of
+strings that lie alike around the anchor. Blocks that share what all their
+strings have in common go to one task, which builds the Burrows-Wheeler
+transform with common prefixes for all its blocks together and column by column:
+every round inserts one more symbol of each block and rewrites the files that
+hold both arrays. Suffixes with ``length`` common bytes are then neighbours.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ import tempfile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from failure_analytics.llm.common import written
 from failure_analytics.llm.shared_index import SharedIndex
@@ -30,7 +30,10 @@ PART = 1 << 23  # bytes of a very long text that are searched for anchors at onc
 # Anchors with more places than this would gather too much text in one task.
 # Around them, every string is a stretch of its own and is settled by its digest.
 COMMON = 10_000
-TASK_BYTES = 4 << 20
+# The same holds for blocks: with more than this many alike, their strings are settled one by one.
+ALIKE = 1_000
+BLOCKS = 4  # to which the strings around one anchor are dealt
+TASK_BYTES = 1 << 20
 
 
 def anchors(text: bytes, length: int):
@@ -58,11 +61,25 @@ def anchors(text: bytes, length: int):
         yield base + starts, strings, mixed[places].view("int64"), base + places
 
 
+def least_between(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The least of ``size`` values from each ``start`` on; 0 where ``size`` is 0."""
+    least = np.zeros(len(start), values.dtype)
+    level = np.frexp(size)[1]  # two runs of 2 ** (level - 1) values cover the range
+    for k in range(1, int(level.max(initial=0)) + 1):
+        at = np.flatnonzero(level == k)
+        if len(at):
+            first = start[at]
+            least[at] = np.minimum(values[first], values[first + size[at] - (1 << (k - 1))])
+        values = np.minimum(values[: -(1 << (k - 1))], values[1 << (k - 1) :])
+    return least
+
+
 def equal_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, start, class) of every string of ``length`` bytes that has an equal one."""
     count = len(texts)
     sizes = np.array([len(t) for t in texts])
     rounds = int(sizes.max())
+    counter = "uint8" if rounds < 256 else "uint16" if rounds < 1 << 16 else "uint32"
     with tempfile.TemporaryDirectory() as folder:
         columns, transform, prefixes = (f"{folder}/{n}" for n in ("columns", "transform", "prefixes"))
         # The symbols in the order they are inserted: the last of each text, then those before.
@@ -72,7 +89,7 @@ def equal_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
         np.ascontiguousarray(table.T).tofile(columns)
         del table
         np.full(count, END, "uint8").tofile(transform)
-        np.zeros(count, "uint16").tofile(prefixes)
+        np.zeros(count, counter).tofile(prefixes)
         rows = np.arange(count)  # where each text's last inserted suffix stands
         owner = np.arange(count)
         with open(columns, "rb") as symbols:
@@ -80,7 +97,7 @@ def equal_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
                 column = np.fromfile(symbols, "uint8", count)
                 active = column[owner] != END
                 owner, rows = owner[active], rows[active]
-                last, common = np.fromfile(transform, "uint8"), np.fromfile(prefixes, "uint16")
+                last, common = np.fromfile(transform, "uint8"), np.fromfile(prefixes, counter)
                 last[rows] = column[owner]
                 order = np.argsort(last, kind="stable")  # by first symbol of the suffixes one longer
                 is_new = np.zeros(len(last), bool)
@@ -90,29 +107,24 @@ def equal_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
                 owner, rows = owner[by_symbol], rows[by_symbol]
                 size = np.count_nonzero(last != END)
 
-                def shared(upper: np.ndarray, lower: np.ndarray, valid: np.ndarray) -> np.ndarray:
-                    """One more than the least common prefix between two rows with the same symbol."""
-                    found = np.zeros(len(upper), "uint16")
-                    if valid.any():
-                        ranges = np.column_stack((upper[valid] + 1, lower[valid] + 1)).ravel()
-                        found[valid] = np.minimum.reduceat(np.append(common, 0).astype("uint16"), ranges)[::2] + 1
-                    return found
-
+                # One more than the least common prefix between neighbours with the same first symbol.
                 before, after = order[np.maximum(at - 1, 0)], order[np.minimum(at + 1, len(order) - 1)]
-                with_before = shared(before, rows, (at > 0) & (last[before] == last[rows]))
-                with_after = shared(rows, after, (at + 1 < size) & (last[after] == last[rows]))
+                upper, lower = np.append(before, rows), np.append(rows, after)
+                valid = np.append(at > 0, at + 1 < size) & (last[upper] == last[lower])
+                found = least_between(common, upper + 1, np.where(valid, lower - upper, 0)) + valid
+                with_before, with_after = found[: len(rows)], found[len(rows) :]
                 rows = count + at
                 total = len(last) + len(rows)
                 old = np.ones(total, bool)
                 old[rows] = False
-                new_last, new_common = np.full(total, END, "uint8"), np.zeros(total + 1, "uint16")
+                new_last, new_common = np.full(total, END, "uint8"), np.zeros(total + 1, counter)
                 new_last[old] = last
                 new_common[:-1][old] = common
                 new_common[rows + 1] = with_after
                 new_common[rows] = with_before
                 new_last.tofile(transform)
                 new_common[:-1].tofile(prefixes)
-        last, common = np.fromfile(transform, "uint8"), np.fromfile(prefixes, "uint16")
+        last, common = np.fromfile(transform, "uint8"), np.fromfile(prefixes, counter)
     # Walk from each text's end to its start to learn which suffix each row is.
     group = np.cumsum(common < length)
     sizes_of = np.bincount(group)
@@ -132,8 +144,7 @@ def equal_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
 
 def _stretches(docs: DataFrame, repeated: SharedIndex, copies: SharedIndex, length: int) -> DataFrame:
     """Text around repeated anchors: where it starts, its number of strings, a digest and the bytes."""
-    schema = "row_key long, doc_id long, start long, strings int, anchor long, digest binary, bytes binary, sides array<long>"
-    side = (length - ANCHOR) // 2
+    schema = "row_key long, doc_id long, start long, strings int, anchor long, digest binary, bytes binary, at_anchor int"
 
     def convert(batches):
         for batch in batches:
@@ -162,10 +173,7 @@ def _stretches(docs: DataFrame, repeated: SharedIndex, copies: SharedIndex, leng
                             out.append((keys[row], ids[row], s, 1, int.from_bytes(digest[:8], "little", signed=True), digest, None, None))
                     else:
                         data = text[start : start + n + length - 1]
-                        at_anchor = int(places[i]) - start
-                        left, right = data[max(0, at_anchor - side) : at_anchor + ANCHOR], data[at_anchor : at_anchor + ANCHOR + side]
-                        sides = [xxh64_intdigest(x, k) >> 1 for k, x in enumerate((left, right)) if len(x) == ANCHOR + side]
-                        out.append((keys[row], ids[row], start, n, hashes[i], hashlib.md5(data).digest(), data, sides))
+                        out.append((keys[row], ids[row], start, n, hashes[i], hashlib.md5(data).digest(), data, int(places[i]) - start))
                 if len(out) > 50_000:
                     yield _rows(out)
                     out = []
@@ -173,23 +181,45 @@ def _stretches(docs: DataFrame, repeated: SharedIndex, copies: SharedIndex, leng
                 yield _rows(out)
 
     def _rows(out):
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int32()]
         names = [x.split()[0] for x in schema.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     return docs.mapInArrow(convert, schema)
 
 
-def _compared(firsts: DataFrame, length: int) -> DataFrame:
-    """For stretches that differ but share an anchor: parts of the first of each that occur earlier elsewhere."""
+def _blocks(firsts: DataFrame, length: int) -> DataFrame:
+    """The strings of each stretch, dealt to blocks by how far they reach to the left of the anchor.
+
+    ``offset`` is the block's place in the stretch, and ``core`` a hash of the
+    bytes that lie in each string of the block. Equal strings have equal cores.
+    """
+    most = length - ANCHOR
+    step = most // BLOCKS + 1
+
+    def block(least: int) -> Column:
+        upto = min(least + step - 1, most)
+        offset = F.greatest(F.col("at_anchor") - upto, F.lit(0))
+        last = F.least(F.length("bytes") - length, F.col("at_anchor") - least)
+        core = F.substring("bytes", F.col("at_anchor") - least + 1, F.lit(least + length - upto))
+        data = F.substring("bytes", offset + 1, last - offset + length)
+        return F.when(offset <= last, F.struct(offset.alias("offset"), F.xxhash64(core, F.lit(least)).alias("core"), data.alias("block")))
+
+    blocks = F.explode(F.array_compact(F.array(*(block(x) for x in range(0, most + 1, step)))))
+    found = firsts.where("bytes is not null").select("digest", "first", blocks.alias("b"))
+    return found.select("digest", "b.*", F.struct("first.doc_id", (F.col("first.start") + F.col("b.offset")).alias("start")).alias("place"))
+
+
+def _compared(blocks: DataFrame, length: int) -> DataFrame:
+    """For different blocks with equal cores: parts of them that occur earlier in another one."""
 
     def convert(batches):
         parts = [b for b in batches if b.num_rows]
         if not parts:
             return
         table = pa.Table.from_batches(parts)
-        digests = table["digest"].to_pylist()
-        text, start, class_ = equal_strings(table["bytes"].to_pylist(), length)
+        digests, offset = table["digest"].to_pylist(), table["offset"].to_numpy()
+        text, start, class_ = equal_strings(table["block"].to_pylist(), length)
         doc, place = table["doc_id"].to_numpy()[text], table["start"].to_numpy()[text] + start
         order = np.lexsort((place, doc, class_))
         new = np.append(True, class_[order][1:] != class_[order][:-1])[: len(order)]
@@ -205,12 +235,41 @@ def _compared(firsts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict(
                 {
                     "digest": pa.array([digests[t] for t in text[begins]], pa.binary()),
-                    "part_from": pa.array(start[begins].astype("int64")),
-                    "part_to": pa.array(start[ends].astype("int64") + length),
+                    "part_from": pa.array((offset[text[begins]] + start[begins]).astype("int64")),
+                    "part_to": pa.array((offset[text[ends]] + start[ends]).astype("int64") + length),
                 }
             )
 
-    return firsts.mapInArrow(convert, "digest binary, part_from long, part_to long")
+    return blocks.mapInArrow(convert, "digest binary, part_from long, part_to long")
+
+
+def _different_blocks(blocks: DataFrame, length: int) -> DataFrame:
+    """Settle equal blocks by their places and compare the first of each with the others of its core."""
+    same = Window.partitionBy("core", "block").orderBy("place")
+    ranked = written(blocks.withColumn("first_place", F.first("place").over(same)), "equal-blocks")
+    again = ranked.where("place > first_place").select(
+        "digest", F.col("offset").cast("long").alias("part_from"), (F.col("offset") + F.length("block")).cast("long").alias("part_to")
+    )
+    firsts = ranked.where("place = first_place")
+    different = firsts.groupBy("core").agg(F.count("*").alias("n"), F.sum(F.length("block")).alias("bytes")).where("n > 1")
+    different = written(different, "different-cores")
+    total = different.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    dealt = firsts.join(different.select("core"), "core").select("core", "digest", "offset", "place.doc_id", "place.start", "block")
+    return again.union(_compared(dealt.repartition(total // TASK_BYTES + 1, "core"), length))
+
+
+def _common_blocks(blocks: DataFrame, length: int) -> DataFrame:
+    """Parts of blocks whose core is very common, string by string."""
+    at = F.explode(F.sequence(F.lit(0), F.length("block") - length))
+    strings = blocks.select("digest", "offset", "place", "block", at.alias("at")).select(
+        "digest",
+        (F.col("offset") + F.col("at")).cast("long").alias("part_from"),
+        F.struct("place.doc_id", (F.col("place.start") + F.col("at")).alias("start")).alias("place"),
+        F.md5(F.substring("block", F.col("at") + 1, F.lit(length))).alias("string"),
+    )
+    first = strings.groupBy("string").agg(F.min("place").alias("first_place"))
+    later = strings.join(first, "string").where("place > first_place")
+    return later.select("digest", "part_from", (F.col("part_from") + length).alias("part_to"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -241,17 +300,15 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     place = F.struct("doc_id", "start")
     firsts = written(
-        stretches.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.first("bytes").alias("bytes"), F.first("sides").alias("sides")),
+        stretches.groupBy("digest").agg(F.min(place).alias("first"), F.first("bytes").alias("bytes"), F.first("at_anchor").alias("at_anchor")),
         "first-stretches",
     )
-    # An equal string reaches at least half its other bytes to one side of the anchor, so
-    # stretches that share neither side with another one have none.
-    sides = firsts.select("digest", F.explode("sides").alias("side"))
-    shared = sides.groupBy("side").agg(F.count("*").alias("n")).where("n > 1")
-    compared = written(firsts.join(sides.join(shared, "side", "left_semi"), "digest", "left_semi"), "different-stretches")
-    total = compared.agg(F.coalesce(F.sum(F.length("bytes")), F.lit(0))).first()[0]
-    dealt = compared.select("anchor", "digest", "first.doc_id", "first.start", "bytes").repartition(total // TASK_BYTES + 1, "anchor")
-    parts = written(_compared(dealt, length), "compared-stretches")
+    blocks = _blocks(firsts, length)
+    alike = blocks.groupBy("core").agg(F.count("*").alias("alike")).where("alike > 1")
+    blocks = written(blocks.join(alike, "core"), "blocks")
+    parts = written(_different_blocks(blocks.where(F.col("alike") <= ALIKE), length), "compared-blocks").union(
+        _common_blocks(blocks.where(F.col("alike") > ALIKE), length)
+    )
 
     occurrences = stretches.select("row_key", "digest", "strings", place.alias("place"))
     seen = occurrences.join(firsts.select("digest", "first"), "digest")

@@ -127,10 +127,11 @@ def test_repeated_strings_go_from_all_but_the_first_place(docs, rows, empty):
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
-def test_common_anchors_give_the_same_result(docs, monkeypatch):
+@pytest.mark.parametrize("limit", ["COMMON", "ALIKE"])
+def test_common_passages_give_the_same_result(docs, monkeypatch, limit):
     columns = ["doc_id", "n_removed", "n_spans"]
     usual = Counter(map(tuple, repeated_spans.remove_repeats(docs).select(columns).collect()))
-    monkeypatch.setattr(repeated_spans, "COMMON", 1)
+    monkeypatch.setattr(repeated_spans, limit, 1)
     assert Counter(map(tuple, repeated_spans.remove_repeats(docs).select(columns).collect())) == usual
 
 
