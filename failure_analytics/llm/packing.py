@@ -24,9 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from failure_analytics.llm.common import BoundedMemo, written
+from failure_analytics.llm.common import written
 
 END_OF_DOCUMENT = 0
+REMEMBERED = 700_000  # words whose ids a task keeps, beside those of one document
+SIGNS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'  # ASCII signs but the apostrophe, which can begin a token with letters
 
 
 @lru_cache(maxsize=1)
@@ -40,40 +42,56 @@ def _word_ids(path: str):
     vocabulary = tokenizer.get_vocab()
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-    memo = BoundedMemo(700_000)
+    merges = tokenizer.model.tokenize
+    memo: dict[bytes, bytes] = {}
+
+    def only_letters(word: bytes) -> bool:
+        return word.isalpha() or not word.isascii() and word.decode().lower().isalpha()
+
+    def parted(words: list[bytes], ids: list[int], stops: list[int]) -> dict[bytes, bytes]:
+        packed = np.array(ids, "<u4").tobytes()
+        return {w: packed[4 * a : 4 * b] for w, a, b in zip(words, [0, *stops], stops)}
 
     def encode(words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of words of any kind; those of letters only are encoded as one text and parted at word ends."""
-        texts = {w: w.decode() for w in words}
-        letters = [w for w in words if texts[w].lower().isalpha()]
-        joined = tokenizer.encode_batch_fast([" ".join(texts[w] for w in letters)], add_special_tokens=False)[0]
-        packed = np.array(joined.ids, "<u4")
-        stops = (np.flatnonzero(ends_word[packed]) + 1).tolist()
-        if len(stops) != len(letters):
-            letters, stops = [], []
-        codes = {w: packed[a:b].tobytes() for w, a, b in zip(letters, [0, *stops], stops)}
+        """Ids of words of any kind, each by the shortest way that gives the tokenizer's own result.
+
+        Lower-case ASCII letters go straight to the merges, as the tokenizer would pass them on
+        unchanged. Other words of letters are encoded as one text and parted at word ends.
+        """
+        plain = [w for w in words if w.isalpha()]
+        ids, stops = [], []
+        for word in plain:
+            ids += [token.id for token in merges(word.decode())]
+            stops.append(len(ids))
+        codes = parted(plain, ids, stops)
+        letters = [w for w in words if w not in codes and only_letters(w)]
+        ids = tokenizer.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0].ids
+        stops = (np.flatnonzero(ends_word[np.array(ids, "int64")]) + 1).tolist()
+        if len(stops) == len(letters):
+            codes |= parted(letters, ids, stops)
         others = [w for w in words if w not in codes]
-        found = tokenizer.encode_batch_fast([texts[w] for w in others], add_special_tokens=False)
+        found = tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
         return codes | {w: np.array(code.ids, "<u4").tobytes() for w, code in zip(others, found)}
 
-    signs = encode([b",", b"."])
+    def learn(words: set[bytes]):
+        """Remember the ids of new words. Signs after a last letter are tokens of their own."""
+        parts = {}
+        for word in words:
+            stem = word.rstrip(SIGNS)
+            if stem != word and only_letters(stem[-1:] if stem.isascii() else stem):
+                parts[word] = stem, word[len(stem) :]
+        wanted = words.difference(parts).union(*parts.values())
+        memo.update(encode(list(wanted.difference(memo))))
+        memo.update({word: memo[stem] + memo[signs] for word, (stem, signs) in parts.items()})
 
     def ids(words: list[bytes]) -> bytes:
-        codes = list(map(memo.get, words))
-        if None in codes:
-            # A comma or full stop after a letter is a token of its own.
-            parts = {}
-            for word in {w for w, code in zip(words, codes) if code is None}:
-                signed = word[-1:] in signs and word[:-1].decode().lower()[-1:].isalpha()
-                parts[word] = (word[:-1], word[-1:]) if signed else (word, b"")
-            stems = {stem: memo.get(stem) for stem, _ in parts.values()}
-            new = encode([stem for stem, code in stems.items() if code is None])
-            for word, (stem, sign) in parts.items():
-                new[word] = (stems[stem] or new[stem]) + signs.get(sign, b"")
-            codes = [new[w] if code is None else code for w, code in zip(words, codes)]
-            for word, code in new.items():
-                memo.add(word, code)
-        return b"".join(codes)
+        new = set(words).difference(memo)
+        if new:
+            if len(memo) > REMEMBERED:
+                memo.clear()
+                new = set(words)
+            learn(new)
+        return b"".join(map(memo.__getitem__, words))
 
     return ids
 
