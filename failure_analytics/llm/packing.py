@@ -130,6 +130,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048)
     )
 
 
+Runs = tuple[tuple[int, int], ...]  # lengths in a bin, each with how many pieces have it
+
+
+def _size(runs: Runs) -> int:
+    return sum(n * count for n, count in runs)
+
+
 class BinCompletion:
     """Search for a packing of ``counts[length]`` pieces into few bins of ``capacity``.
 
@@ -156,87 +163,90 @@ class BinCompletion:
             best = max(best, alone + counts[half].sum() + max(0, -(-((sizes * counts)[small].sum() - room) // self.capacity)))
         return int(best)
 
-    def _dominated(self, filling: tuple[int, ...], room: int) -> bool:
+    def _dominated(self, filling: Runs, room: int) -> bool:
         """Whether one unused longer piece could stand for one or two pieces of the filling."""
-        waste = room - sum(filling)
-        for replaced in [(n,) for n in filling] + list(combinations(filling, 2)):
+        used = dict(filling)
+        waste = room - _size(filling)
+        pairs = [*combinations(used, 2), *((n, n) for n, count in filling if count > 1)]
+        for replaced in [(n,) for n in used] + pairs:
             least = sum(replaced) + (len(replaced) == 1)
             at = bisect_left(self.lengths, least)
             upto = bisect_right(self.lengths, sum(replaced) + waste)
-            if any(n not in filling for n in self.lengths[at:upto]):
+            if any(n not in used and self.left[n] for n in self.lengths[at:upto]):
                 return True
         return False
 
-    def fillings(self, longest: int) -> list[tuple[int, ...]]:
-        """Undominated fillings beside ``longest``, the fullest first."""
-        room, found, steps = self.capacity - longest, [], [0]
+    def fillings(self, longest: int) -> list[Runs]:
+        """Undominated fillings beside ``longest``, the fullest first. The best fit is always among them."""
+        room, found, steps = self.capacity - longest, [], 0
         self.left[longest] -= 1
 
-        def extend(chosen: tuple[int, ...], free: int, most: int):
-            fits = False
-            for at in range(bisect_right(self.lengths, min(free, most)) - 1, -1, -1):
-                n = self.lengths[at]
-                if chosen.count(n) >= self.left[n]:
-                    continue
-                fits = True
-                steps[0] += 1
-                extend((*chosen, n), free - n, n)
-                if len(found) >= self.width or steps[0] > 50 * self.width:
-                    return
-            if not fits and not self._dominated(chosen, room):
-                found.append(chosen)
-
-        extend((), room, self.capacity)
-        if not found or sum(found[0]) < room:  # the best fit, piece by piece, is always among them
-            greedy, free = (), room
-            while (at := bisect_right(self.lengths, free)) and (
-                fit := next((n for n in reversed(self.lengths[:at]) if greedy.count(n) < self.left[n]), None)
-            ):
-                greedy, free = (*greedy, fit), free - fit
-            found.append(greedy)
+        def next_run(free: int, below: int) -> tuple[int, int]:
+            """Place of the longest length that fits, and how many pieces of it do."""
+            at = bisect_right(self.lengths, free, 0, below) - 1
+            while at >= 0 and not self.left[self.lengths[at]]:
+                at -= 1
+            return at, min(self.left[self.lengths[at]], free // self.lengths[at]) if at >= 0 else 0
+
+        todo = [((), room, *next_run(room, len(self.lengths)))]
+        while todo and (not found or len(found) < self.width and steps <= 50 * self.width):
+            chosen, free, at, count = todo.pop()
+            steps += 1
+            if at < 0:
+                if not found or not self._dominated(chosen, room):
+                    found.append(chosen)
+                continue
+            if count and at:  # later, fewer of this length; of the shortest, fewer would only leave a gap
+                todo.append((chosen, free, at, count - 1))
+            n = self.lengths[at]
+            free -= n * count
+            todo.append(((*chosen, (n, count)) if count else chosen, free, *next_run(free, at)))
         self.left[longest] += 1
-        return sorted(set(found), key=lambda f: (-sum(f), len(f), [-n for n in f]))
+        return sorted(set(found), key=lambda f: (-_size(f), sum(count for _, count in f), [(-n, -count) for n, count in f]))
 
-    def _take(self, bin_: tuple[int, ...], times: int):
-        for n in bin_:
+    def _take(self, bin_: Runs, times: int):
+        for n, count in bin_:
             before = self.left[n]
-            self.left[n] = before - times
+            self.left[n] = before - times * count
             if not self.left[n]:
                 del self.lengths[bisect_left(self.lengths, n)]
             elif not before:
                 self.lengths.insert(bisect_left(self.lengths, n), n)
 
     def _bins(self):
-        longest = self.lengths[-1]
-        return iter([(longest, *filling) for filling in self.fillings(longest)])
+        longest, bins = self.lengths[-1], []
+        for filling in map(dict, self.fillings(self.lengths[-1])):
+            count = 1 + filling.pop(longest, 0)
+            bins.append(((longest, count), *filling.items()))
+        return iter(bins)
 
     def solve(self) -> list[tuple[tuple[int, ...], int]]:
         """Bins as (lengths, how often)."""
         if not self.lengths:
             return []
         bound, best, fewest = self.lower_bound(), None, float("inf")
-        path: list[tuple[tuple[int, ...], int]] = []
+        path: list[tuple[Runs, int]] = []
         options = [self._bins()]
         bins = waste = tried = 0
         while options and fewest > bound and (best is None or tried < self.nodes):
             if len(path) == len(options):  # back from the branch below
                 bin_, times = path.pop()
                 self._take(bin_, -times)
-                bins, waste = bins - times, waste - times * (self.capacity - sum(bin_))
+                bins, waste = bins - times, waste - times * (self.capacity - _size(bin_))
             bin_ = next(options[-1], None)
             if bin_ is None:
                 options.pop()
                 continue
-            times = min(self.left[n] // bin_.count(n) for n in set(bin_))
+            times = min(self.left[n] // count for n, count in bin_)
             self._take(bin_, times)
             path.append((bin_, times))
-            bins, waste, tried = bins + times, waste + times * (self.capacity - sum(bin_)), tried + 1
+            bins, waste, tried = bins + times, waste + times * (self.capacity - _size(bin_)), tried + 1
             if not self.lengths:
                 if bins < fewest:
                     best, fewest = list(path), bins
             elif waste <= (fewest - 1) * self.capacity - self.total:
                 options.append(self._bins())
-        return best
+        return [(tuple(n for n, count in bin_ for _ in range(count)), times) for bin_, times in best]
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:

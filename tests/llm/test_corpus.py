@@ -90,6 +90,14 @@ def test_bin_completion_finds_the_fewest_bins():
         assert sum(times for _, times in bins) == fewest(items)
 
 
+def test_thousands_of_empty_texts_are_packed(spark):
+    texts = spark.range(5000).selectExpr("id as doc_id", "if(id % 3 = 0, 'some words here', if(id % 3 = 1, '', null)) as text")
+    got = packing.pack(packing.tokenize_pieces(texts, tokenizer_file("word_bpe_49k.json"))).toPandas()
+    assert len(got) == 5000 and got.sequence_id.nunique() == -(-got.length.sum() // 2048)
+    bins = packing.BinCompletion({1: 5000}, 2048).solve()
+    assert sorted(len(bin_) for bin_, times in bins for _ in range(times)) == [904, 2048, 2048]
+
+
 def test_fingerprint_groups_equal_brute_force(docs, rows, empty):
     def brute(text):
         words = (text or "").encode().lower().split()
