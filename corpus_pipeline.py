@@ -22,12 +22,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest ``doc_id``.
 
-    Of repeated rows with this id one stays. Documents without an id stay
-    unless their group has one with an id; of a group without ids one stays.
+    Documents without an id stay unless their group has one with an id; of a
+    group without ids one stays. Different texts stay even if they share an id.
     """
-    groups = simhash.near_duplicate_groups(docs, words=3, max_bits=2)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(stay, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    return simhash.without_near_duplicates(docs, words=3, max_bits=2)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

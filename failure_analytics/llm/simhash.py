@@ -74,6 +74,15 @@ def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return pairs.where("a < b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b").distinct()
 
 
+def _linked(prints: DataFrame, max_bits: int, first: Column) -> DataFrame:
+    """``fingerprint``, its ``component`` (never null) and the least ``first`` of its rows."""
+    smallest = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    groups = connected_components(near_pairs(prints, max_bits))  # fingerprints without a link are absent
+    return smallest.join(groups, smallest["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every row.
 
@@ -84,13 +93,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) ->
     of the group's are null.
     """
     prints = written(fingerprints(docs.select("doc_id", "text"), words).drop("text"), "fingerprints")
-    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(near_pairs(prints, max_bits))  # fingerprints without a link are absent
-    named = smallest.join(groups, smallest["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
-    )
+    named = _linked(prints, max_bits, F.col("doc_id"))
     components = named.groupBy("component").agg(F.min("first").alias("component_id"))
     by_print = written(named.join(components, "component").select("fingerprint", "component_id"), "components")
     return prints.join(by_print, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns.
+
+    It is the one with the smallest ``doc_id``, and among texts that share this
+    id the one with the smallest digest. Rows without an id come last. The id
+    need not be unique: rows of different groups never replace each other.
+    """
+    marked = docs.withColumn("text_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    prints = written(fingerprints(marked.select("doc_id", "text", "text_digest"), words).drop("text"), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("first_id"), F.col("text_digest").alias("first_digest"))
+    first = _linked(prints, max_bits, order).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    # Equal texts are in one group, so id and digest together name a row of one group only.
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_digest") == F.col("first_digest"))
+    return marked.join(first, is_first).dropDuplicates(["first_id", "first_digest"]).select(docs.columns)

@@ -228,6 +228,14 @@ def test_page_text_layout():
     assert html_text.page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_different_texts_without_or_with_equal_ids_stay(spark):
+    texts = [prose(80) for _ in range(6)]
+    made = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (1, texts[2]), (2, texts[2]), (3, texts[3]), (3, texts[4]), (3, texts[4]), (None, None), (None, "")]
+    table = spark.createDataFrame(made, "doc_id long, text string")
+    got = Counter((r["doc_id"], r["text"] or "") for r in corpus_pipeline.drop_near_copies(spark, table, "").collect())
+    assert got == Counter([(None, texts[0]), (None, texts[1]), (1, texts[2]), (3, texts[3]), (3, texts[4]), (None, "")])
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, docs, empty, rows):
     table = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
