@@ -31,7 +31,24 @@ QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title iframe noframes noembed xmp".split())
 # Elements that show no text of their own.
-NOT_SHOWN = frozenset("head title script style template noframes noembed iframe datalist object video audio canvas svg math".split())
+NOT_SHOWN = frozenset("head title script style template noframes noembed iframe datalist object video audio canvas".split())
+# Elements that may stand in a head; any other, or a text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template head html".split())
+# Within drawings and formulas: elements that are not shown, and page elements that end the drawing or formula.
+NOT_DRAWN = NOT_SHOWN | frozenset(
+    "desc metadata defs symbol clippath mask marker pattern lineargradient radialgradient filter annotation annotation-xml mphantom".split()
+)
+NOT_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre "
+    "ruby s small span strong strike sub sup table tt u ul var".split()
+)
+# What an element's content is, by what the element stands in; elements not named here pass on what they stand in.
+CONTENT = {
+    "page": {"svg": "drawing", "math": "formula"},
+    "drawing": {"text": "label", "foreignobject": "page"},
+    "label": {},
+    "formula": dict.fromkeys("mi mo mn ms mtext".split(), "page"),
+}
 # Blocks with a blank line around them, and blocks on lines of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | frozenset(
@@ -54,20 +71,30 @@ IMPLIED_END = {
     "option": (frozenset(["option"]), frozenset(["select", "datalist"])),
     "body": (frozenset(["head"]), frozenset()),
 }
-P_LIMIT = frozenset("button table td th caption object template".split())
+P_LIMIT = frozenset("button table td th caption object template foreignobject mi mo mn ms mtext".split())
 
 
 class Node:
-    __slots__ = ("children", "hidden", "tag")
+    __slots__ = ("children", "content", "hidden", "label", "tag")
 
-    def __init__(self, tag: str, attributes: str = ""):
+    def __init__(self, tag: str, attributes: str = "", within: str = "page"):
         self.tag = tag
+        self.content = CONTENT[within].get(tag, within)
+        self.label = within == "drawing" and self.content == "label"
         self.children: list[Node | str] = []
-        self.hidden = tag in NOT_SHOWN
+        self.hidden = tag in (NOT_SHOWN if within == "page" else NOT_DRAWN)
         if attributes and not self.hidden:
             self.hidden = bool(HIDDEN_STYLE.search(attributes)) or bool(HIDDEN_ATTRIBUTE.search(QUOTED.sub('""', attributes)))
 
 
+def self_closed(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an attribute's value."""
+    if not attributes.endswith("/"):
+        return False
+    _, equals, value = QUOTED.sub('""', attributes).rpartition("=")
+    return not equals or value.lstrip().startswith('"') or len(value.split()) > 1
+
+
 def build_tree(html: str) -> Node:
     """The element tree of a page; any input gives a tree."""
     root = Node("html")
@@ -83,9 +110,23 @@ def build_tree(html: str) -> Node:
             if open_[depth].tag in limit:
                 return
 
+    def end_head() -> None:
+        """End a head that is open at this place, also from within its noscript."""
+        depth = len(open_) - 1
+        if open_[depth].tag == "noscript":
+            depth -= 1
+        if open_[depth].tag == "head":
+            del open_[depth:]
+
+    def add_text(text: str) -> None:
+        if open_[-1].tag in ("head", "noscript") and text.strip():
+            end_head()
+        if open_[-1].content != "drawing":  # a drawing shows the text of its labels only
+            open_[-1].children.append(unescape(text))
+
     while found := TOKEN.search(html, at):
         if found.start() > at:
-            open_[-1].children.append(unescape(html[at : found.start()]))
+            add_text(html[at : found.start()])
         at = found.end()
         if not found[2]:
             continue
@@ -93,14 +134,23 @@ def build_tree(html: str) -> Node:
         if found[1]:
             close(frozenset([tag]), CELL_LIMIT if tag not in ("table", "body", "html") else frozenset())
             continue
-        if tag == "html":
+        if tag == "html" or tag == "head" and len(open_) > 1:
             continue
-        if tag in BLOCKS and open_[-1].tag != "html":
-            close(frozenset(["p"]), P_LIMIT)
-        if tag in IMPLIED_END:
-            close(*IMPLIED_END[tag])
-        node = Node(tag, found[3])
+        if tag not in IN_HEAD:
+            end_head()
+        if tag in NOT_FOREIGN:
+            while open_[-1].content != "page":
+                open_.pop()
+        within = open_[-1].content
+        if within == "page":
+            if tag in BLOCKS and open_[-1].tag != "html":
+                close(frozenset(["p"]), P_LIMIT)
+            if tag in IMPLIED_END:
+                close(*IMPLIED_END[tag])
+        node = Node(tag, found[3], within)
         open_[-1].children.append(node)
+        if (within != "page" or tag in ("svg", "math")) and self_closed(found[3]):
+            continue
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[\\s/>]", re.I).search(html, at)
             text = html[at : end.start() if end else len(html)]
@@ -108,7 +158,7 @@ def build_tree(html: str) -> Node:
             at = html.find(">", end.start()) + 1 or len(html) if end else len(html)
         elif tag not in VOID and len(open_) < MOST_OPEN:
             open_.append(node)
-    open_[-1].children.append(unescape(html[at:]))
+    add_text(html[at:])
     return root
 
 
@@ -178,6 +228,8 @@ def render(root: Node) -> str:
         tag = node.tag
         if node.hidden:
             continue
+        if node.label:  # labels stand apart
+            flows[-1].space = True
         cell = tag in ("td", "th") and bool(tables)
         if not leaving:
             if tag == "br":

@@ -228,6 +228,19 @@ def test_page_text_layout():
     assert html_text.page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_page_text_without_head_end_and_in_drawings():
+    shown = {
+        "<head><title>T</title><p>Hello": "Hello",
+        "<head><meta charset=utf-8>\n<style>x</style>\nHello <b>you</b>": "Hello you",
+        "<head><head><noscript><link href=x></noscript><script>x</script></head><body>Hello": "Hello",
+        "<head><noscript>Hello</noscript><p>you": "Hello\n\nyou",
+        "If <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>.": "If x=2.",
+        "<svg><title>no</title><defs/><path d='M0 0'/>no<text x=1>North</text><text>So<tspan>uth</tspan></text></svg>": "North South",
+        "<svg><desc>no</desc><foreignObject><p>in</p></foreignObject></svg><svg><path><p>after": "in\n\nafter",
+    }
+    assert {page: html_text.page_text(page) for page in shown} == shown
+
+
 def test_different_texts_without_or_with_equal_ids_stay(spark):
     texts = [prose(80) for _ in range(6)]
     made = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (1, texts[2]), (2, texts[2]), (3, texts[3]), (3, texts[4]), (3, texts[4]), (None, None), (None, "")]
