@@ -2,8 +2,9 @@
 
 Each document is measured once. Per language and source, mergeable quantile
 sketches of the measures give the usual range, and a document far outside the
-range of its own kind is rejected. Kinds with few documents use the merged
-sketches of their language. All of this runs in Spark's own functions.
+range of its own kind is rejected. The merged sketches of the language take
+part in each range, the less the more documents the kind has. All of this runs
+in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -92,14 +93,17 @@ def measured(docs: DataFrame) -> DataFrame:
     return rows.withColumns(values).drop("measured_text")
 
 
-def with_verdicts(docs: DataFrame, spread: float = 4.0, least_documents: int = 200, sketch_k: int = 200) -> DataFrame:
+def with_verdicts(docs: DataFrame, spread: float = 4.0, language_documents: int = 200, sketch_k: int = 200) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents.
 
     ``base_failed``: under 50 words, or more than half the words are in
     repeated windows. Other documents are kept when every measure lies within
-    ``spread`` times the interquartile range around the quartiles of their
-    language and source. A null language or source is a kind of its own. Kinds
-    with under ``least_documents`` documents use the range of their language.
+    ``spread`` times the usual spread around the quartiles of their language
+    and source. A null language or source is a kind of its own. The quartiles
+    are blended with those of the language, which counts for as much as
+    ``language_documents`` documents. As in any mixture, the distance between
+    the two adds to the spread, so that a small kind unlike its language is not
+    rejected as a whole.
     """
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     values = {m: F.coalesce(F.col(a) / F.nullif(F.col(b), F.lit(0)), F.lit(0.0)) for m, (a, b, _) in MEASURES.items()}
@@ -112,9 +116,13 @@ def with_verdicts(docs: DataFrame, spread: float = 4.0, least_documents: int = 2
     languages = kinds.groupBy(F.col("kind_lang").alias("of_lang")).agg(*(F.kll_merge_agg_double(m).alias(f"{m}_of_lang") for m in MEASURES))
 
     def bounds(measure: str) -> list[Column]:
-        sketch = F.when(F.col("n") >= least_documents, F.col(measure)).otherwise(F.col(f"{measure}_of_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        room = spread * F.greatest(high - low, F.lit(MEASURES[measure][2]))
+        share = F.col("n") / (F.col("n") + F.lit(language_documents))
+        own, common = (
+            [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75)] for sketch in (measure, f"{measure}_of_lang")
+        )
+        low, high = (share * a + (1 - share) * b for a, b in zip(own, common))
+        apart = F.abs(own[0] + own[1] - common[0] - common[1]) / 2
+        room = spread * (F.greatest(high - low, F.lit(MEASURES[measure][2])) + F.sqrt(share * (1 - share)) * apart)
         return [(low - room).alias(f"{measure}_least"), (high + room).alias(f"{measure}_most")]
 
     limits = kinds.join(languages, F.col("kind_lang").eqNullSafe(F.col("of_lang"))).select(

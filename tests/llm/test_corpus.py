@@ -159,6 +159,15 @@ def test_quality_measures_and_verdicts(docs, rows, empty):
     assert not got[len(rows) - 6]["kept"] and quality.judge(empty).count() == 0
 
 
+def test_small_kind_unlike_its_language_is_kept(spark):
+    """Made-up texts: 300 of prose, 40 of another source with two signs a word, and one of prose's source that is mostly signs."""
+    made = [(i, prose(60), "en", "prose") for i in range(300)]
+    made += [(i, " ".join(f"<{w}>" for w in prose(60).split()), "en", "markup") for i in range(300, 340)]
+    made.append((340, " ".join(f"{w}####" for w in prose(60).split()), "en", "prose"))
+    got = quality.judge(spark.createDataFrame(made, "doc_id long, text string, lang string, source string")).where("not kept").collect()
+    assert [r["doc_id"] for r in got] == [340]
+
+
 def test_shards_are_even_and_keep_equal_texts(docs, rows, empty):
     got = sharding.shard_documents(docs, 3).toPandas()
     assert len(got) == len(rows)
