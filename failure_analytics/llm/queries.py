@@ -1,7 +1,7 @@
 """One function per corpus job: ``(spark, folder)`` to a result table.
 
-The jobs read ``documents``, ``pages`` or ``embeddings`` in the folder and cover
-every row and every whole text. Texts, ids and payloads are reduced to digests
+The jobs read ``documents``, ``pages`` or ``embeddings`` in the folder (two of them
+``benchmark`` or ``labels`` as well) and cover every row and every whole text. Texts, ids and payloads are reduced to digests
 here; the operators in this package return them in full.
 """
 
@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failure_analytics.llm import byte_bpe, html_text, ngram_lm, packing, quality, repeated_spans, sharding, simhash, topk, warc
+from failure_analytics.llm import (
+    byte_bpe, filter_audit, html_text, lexical_search, license_scan, ngram_lm, packing, quality, repeated_spans, sharding, simhash, topk, warc,
+)
 from failure_analytics.llm.common import new_shared_folder, read_table, written
 
 
@@ -93,3 +95,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def visible_text(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page."""
     return html_text.extract_text(read_table(spark, folder, "pages")).drop("html")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, to find passages that leaked into the corpus."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
