@@ -2,11 +2,11 @@
 
 The words of all documents form a sparse matrix with a row for each document and
 a column for each distinct word. It is kept in compressed sparse rows, cut into
-shards of bounded size. Each shard first numbers its own words; a dictionary over
-all shards then gives every word one column. The row sums are the documents' word
-counts, and the nonzero entries of a row its distinct words. These decide two of
-the filters, other measures of the same pass two more. Copies are found by the
-digest of the text.
+shards of bounded size. Each shard numbers its own words, and a code that is
+checked over all shards gives every word one column. The row sums are the
+documents' word counts, and the nonzero entries of a row its distinct words. These
+decide two of the filters, other measures of the same pass two more. Copies are
+found by the digest of the text.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from __future__ import annotations
 import hashlib
 import json
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failure_analytics.llm.common import written
@@ -88,44 +89,30 @@ def _shards(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(convert, SHARDS)
 
 
-def _dictionary(words: DataFrame) -> DataFrame:
-    """``word`` and ``column``, from 0 without gaps, for every distinct word."""
-    numbered = written(words.select("word").distinct().withColumn("n", F.monotonically_increasing_id()), "dictionary")
-    block = F.shiftright("n", 33)  # the task that numbered the word
-    sizes = numbered.groupBy(block.alias("block")).agg(F.count("*").alias("size"))
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task
-    first = sizes.select("block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
-    place = F.col("n").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("first")
-    return numbered.withColumn("block", block).join(F.broadcast(first), "block").select("word", place.alias("column"))
-
-
-def document_term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The matrix as shards, and its dictionary (``word``, ``column``).
+def document_term_matrix(docs: DataFrame, code: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+    """The matrix as shards in compressed sparse rows.
 
     ``docs`` has ``doc_id``, ``part`` and ``text`` without nulls in the last. A
-    shard holds ``row_ends``, ``columns`` and ``counts`` in compressed sparse
-    rows, the ids of its documents and what else was measured in their texts.
-    Columns are numbered over all shards.
+    shard holds ``row_ends``, ``columns`` and ``counts``, the ids of its documents
+    and what else was measured in their texts. ``columns`` are places in the
+    shard's lists ``words`` and ``codes``. A word has the same code in all shards,
+    and no other word has it: words that ``code`` gives one number, a few in ten
+    billion, get another each.
     """
     shards = written(_shards(docs), "word-shards")
-    words = written(shards.select("shard", F.posexplode("words").alias("place", "word")), "shard-words")
-    dictionary = written(_dictionary(words), "word-columns")
-    # A shard's words are as many as its size allows, so its list stays small.
-    numbered = words.join(dictionary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "column"))).alias("places"))
-    numbered = numbered.select("shard", F.col("places.column").alias("numbers"))
-    joined = shards.drop("words").join(numbered, "shard", "left")  # shards of empty texts have no words
-    names = joined.columns
+    word = shards.select(F.explode("words").alias("word")).select(code(F.col("word")).alias("code"), F.hash("word").alias("check"))
+    checked = word.groupBy("code").agg(F.min("check").alias("least"), F.max("check").alias("most"))
+    shared = [row["code"] for row in checked.where("least <> most").collect()]
+
+    def unique(word: Column) -> Column:
+        return F.when(code(word).isin(shared), F.xxhash64(word, F.lit("apart"))).otherwise(code(word)) if shared else code(word)
+
+    return shards.withColumn("codes", F.transform("words", unique))
 
-    def convert(batches):
-        for batch in batches:
-            columns = []
-            for packed, ends, numbers in zip(*(batch.column(n) for n in ("columns", "row_ends", "numbers"))):
-                own = _numbers(packed.as_py(), ends.values[-1].as_py())
-                columns.append(_smallest(numbers.values.to_numpy()[own]) if len(own) else b"")
-            values = {n: batch.column(n) for n in names if n != "numbers"} | {"columns": pa.array(columns, pa.binary())}
-            yield pa.RecordBatch.from_pydict(values)
 
-    return joined.mapInArrow(convert, joined.drop("numbers").schema), dictionary
+def dictionary(matrix: DataFrame) -> DataFrame:
+    """``code`` and ``word`` of every column of a matrix."""
+    return matrix.select(F.inline(F.arrays_zip("codes", "words"))).toDF("code", "word").distinct()
 
 
 def failed_filters(matrix: DataFrame) -> DataFrame:
@@ -145,7 +132,7 @@ def failed_filters(matrix: DataFrame) -> DataFrame:
                     ["doc_id", "part", "digest", "failed"],
                 )
 
-    return matrix.drop("columns").mapInArrow(convert, "doc_id long, part string, digest binary, failed int")
+    return matrix.select("row_ends", "counts", *(m.split()[0] for m in MEASURES.split(", "))).mapInArrow(convert, "doc_id long, part string, digest binary, failed int")
 
 
 def _orders() -> str:
@@ -178,7 +165,7 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     No documents give no rows.
     """
     texts = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text"))
-    matrix, _ = document_term_matrix(texts)
+    matrix = document_term_matrix(texts)
     flags = lambda name: F.coalesce(F.max(F.col(name) == 1), F.lit(False))
     marked = labels.groupBy("doc_id").agg(flags("quality").alias("good"), flags("toxic").alias("toxic"))
     no = lambda name: F.coalesce(F.col(name), F.lit(False)).alias(name)

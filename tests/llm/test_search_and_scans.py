@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from failure_analytics.llm import filter_audit, lexical_search, license_scan, queries
 from tests.conftest import data_folder
@@ -106,17 +107,18 @@ def test_audit_equals_brute_force(spark, docs, rows, monkeypatch):
     assert filter_audit.audit_filters(docs.limit(0), table).count() == 0
 
 
-def test_matrix_counts_every_word_in_one_column(docs, monkeypatch):
+@pytest.mark.parametrize("code", [F.xxhash64, F.length])  # many words share a length
+def test_matrix_counts_every_word_in_one_column(docs, monkeypatch, code):
     monkeypatch.setattr(filter_audit, "SHARD_BYTES", 5000)
     texts = docs.selectExpr("doc_id", "part", "coalesce(text, '') as text")
-    matrix, dictionary = filter_audit.document_term_matrix(texts)
-    word = {r["column"]: r["word"] for r in dictionary.collect()}
-    assert sorted(word) == list(range(len(word))) and len(set(word.values())) == len(word)
+    matrix = filter_audit.document_term_matrix(texts, code)
+    word = {r["code"]: r["word"] for r in filter_audit.dictionary(matrix).collect()}
+    assert len(set(word.values())) == len(word) == filter_audit.dictionary(matrix).count()
     got = Counter()
     for shard in matrix.collect():
         columns, counts = (filter_audit._numbers(shard[c], shard["row_ends"][-1]).tolist() for c in ("columns", "counts"))
         for doc_id, a, b in zip(shard["ids"], [0, *shard["row_ends"]], shard["row_ends"]):
-            got[doc_id, frozenset(zip(map(word.get, columns[a:b]), counts[a:b]))] += 1
+            got[doc_id, frozenset(zip((word[shard["codes"][c]] for c in columns[a:b]), counts[a:b]))] += 1
     split = lambda text: [w.decode() for w in text.encode().split()]
     assert got == Counter((r["doc_id"], frozenset(Counter(split(r["text"])).items())) for r in texts.collect())
 
