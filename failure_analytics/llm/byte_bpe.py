@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failure_analytics.llm.common import BoundedMemo
+from failure_analytics.llm.common import Memo
 
 # The split pattern published with the rank files: contractions, letters,
 # numbers and other signs, each with one leading space, then white space.
@@ -42,7 +42,7 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary. Ids are packed as little-endian unsigned 32-bit integers."""
+    """Encoder for one vocabulary. Ids are packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
@@ -58,9 +58,9 @@ class ByteBpe:
         for token, rank in ranks.items():
             cuts = (token[:n] for n in range(len(token) - 1, 0, -1))
             self.shorter[rank] = next((self.automaton.get(t) for c in cuts if (t := c.decode("latin-1")) in self.automaton), None)
-        self.compatible = BoundedMemo()
-        self.pieces = BoundedMemo(500_000)
-        self.words = BoundedMemo(500_000)
+        self.compatible = Memo(self._fit, 150_000)  # by left id * 2**32 + right id
+        self.pieces = Memo(lambda piece: pack_ids(self.encode_piece(piece.encode())), 150_000)
+        self.words = Memo(lambda word: self._encode(" " + word), 100_000)
 
     def _merge(self, data: bytes) -> list[int]:
         """Merge neighbours of lowest rank first; meant for the bytes of one or two tokens."""
@@ -72,12 +72,9 @@ class ByteBpe:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
-    def _fit(self, left: int, right: int) -> bool:
-        known = self.compatible.get((left, right))
-        if known is None:
-            joined = self.tokens[left] + self.tokens[right]
-            known = self.compatible.add((left, right), self._merge(joined) == [left, right])
-        return known
+    def _fit(self, pair: int) -> bool:
+        left, right = divmod(pair, 1 << 32)
+        return self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
@@ -89,13 +86,11 @@ class ByteBpe:
         ids: list[int] = []
         starts: list[int] = []
         at, token, last = 0, longest[0], len(piece)
-        fits, shorter = self.compatible.get, self.shorter
+        fits, shorter = self.compatible, self.shorter
         while True:
             rank, length = token
             end = at + length
-            if (end == last or longest[end]) and (
-                not ids or (known := fits((ids[-1], rank))) or (known is None and self._fit(ids[-1], rank))
-            ):
+            if (end == last or longest[end]) and (not ids or fits[(ids[-1] << 32) + rank]):
                 ids.append(rank)
                 if end == last:
                     return ids
@@ -107,11 +102,8 @@ class ByteBpe:
                 longest[at] = None
                 at, token = starts.pop(), shorter[ids.pop()]
 
-    def _pieces(self, text: str) -> bytes:
-        known = self.pieces.get
-        return b"".join(
-            [known(p) or self.pieces.add(p, pack_ids(self.encode_piece(p.encode()))) for p in self.split.findall(text)]
-        )
+    def _encode(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a whole text."""
@@ -119,24 +111,26 @@ class ByteBpe:
         # pattern holds parts of two words, so each word's ids can be remembered.
         lines = [line.split() for line in text.split("\n")]
         if not all(lines) or "\n".join(map(" ".join, lines)) != text:
-            return self._pieces(text)
-        known, packed, end = self.words.get, [], self._pieces("\n")
+            return self._encode(text)
+        packed, end = [], self._encode("\n")
         for first, *rest in lines:
-            packed.append(self._pieces(first))
-            packed += [known(word) or self.words.add(word, self._pieces(" " + word)) for word in rest]
+            packed.append(self._encode(first))
+            packed += map(self.words.__getitem__, rest)
             packed.append(end)
         return b"".join(packed[:-1])
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-
-@lru_cache(maxsize=2)
-def load(path: str) -> ByteBpe:
+@lru_cache(maxsize=1)
+def encoder(path: str) -> ByteBpe:
     return ByteBpe(read_ranks(path))
 
 
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """What each id stands for. Decoding needs no more, and runs in workers of its own."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def _append(batch: pa.RecordBatch, name: str, values: Iterable[bytes | None]) -> pa.RecordBatch:
     columns = {n: batch.column(n) for n in batch.schema.names if n != name}
     return pa.RecordBatch.from_pydict(columns | {name: pa.array(values, pa.binary())})
@@ -155,7 +149,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
     """
 
     def convert(batch: pa.RecordBatch) -> Iterator[bytes]:
-        encode = load(ranks_path).encode
+        encode = encoder(ranks_path).encode
         return (encode(x.as_py() or "") for x in batch.column(text))
 
     return _with_binary(docs, ids, convert)
@@ -165,7 +159,7 @@ def decode_ids(docs: DataFrame, ranks_path: str, ids: str = "ids", decoded: str
     """Add the bytes that packed token ids stand for (null ids: no bytes)."""
 
     def convert(batch: pa.RecordBatch) -> Iterator[bytes]:
-        decode = load(ranks_path).decode
-        return (decode(x.as_py() or b"") for x in batch.column(ids))
+        token = token_bytes(ranks_path).__getitem__
+        return (b"".join(map(token, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in batch.column(ids))
 
     return _with_binary(docs, decoded, convert)

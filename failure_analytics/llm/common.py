@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from failure_analytics.plans.inputs import scratch_folder, table_path
@@ -10,6 +13,11 @@ from failure_analytics.plans.inputs import scratch_folder, table_path
 # bytes.split() without arguments splits at exactly these.
 WORD_BREAK = "[\\x20\\x09-\\x0D]+"
 
+# With this, Spark deletes the shuffle files of a query when it ends, not when the driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Where the tables that this process has written lie.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -30,23 +38,45 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     This cuts the lineage: what follows neither recomputes ``df`` nor depends
-    on the executors that computed it.
+    on the executors that computed it. What was shuffled for it is deleted.
     """
     spark = df.sparkSession
     path = new_shared_folder(spark, job) + "/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
 
+def forget(table: DataFrame) -> None:
+    """Delete what :func:`written` stored for this table, once nothing reads it any more."""
+    path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
-class BoundedMemo(dict):
-    """A dict that forgets everything once it holds ``limit`` entries."""
 
-    def __init__(self, limit: int = 1_000_000):
+class Memo(dict):
+    """Remembers what ``make`` returned for the keys asked for lately.
+
+    It holds at most twice ``limit`` keys: once full, it starts anew, and takes
+    back from the keys before whatever is asked for again. Workers live on
+    between tasks, so ``limit`` should keep a memo to a few megabytes.
+    """
+
+    def __init__(self, make: Callable, limit: int):
         super().__init__()
-        self.limit = limit
+        self.make, self.limit, self.before = make, limit, {}
 
-    def add(self, key, value):
+    def __missing__(self, key):
+        value = self.before.get(key)
+        if value is None:
+            value = self.make(key)
         if len(self) >= self.limit:
+            self.before = dict(self)
             self.clear()
         self[key] = value
         return value

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from failure_analytics.llm.common import written
 
 END_OF_DOCUMENT = 0
-REMEMBERED = 700_000  # words whose ids a task keeps, beside those of one document
+REMEMBERED = 150_000  # words whose ids a worker keeps, beside those of one document; twice as many for a time
 SIGNS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'  # ASCII signs but the apostrophe, which can begin a token with letters
 
 
@@ -44,6 +44,7 @@ def _word_ids(path: str):
     ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
     merges = tokenizer.model.tokenize
     memo: dict[bytes, bytes] = {}
+    before: dict[bytes, bytes] = {}  # what the memo held when it was last full
 
     def only_letters(word: bytes) -> bool:
         return word.isalpha() or not word.isascii() and word.decode().lower().isalpha()
@@ -85,12 +86,15 @@ def _word_ids(path: str):
         memo.update({word: memo[stem] + memo[signs] for word, (stem, signs) in parts.items()})
 
     def ids(words: list[bytes]) -> bytes:
+        nonlocal before
         new = set(words).difference(memo)
+        if new and len(memo) > REMEMBERED:
+            before = dict(memo)
+            memo.clear()
+            new = set(words)
         if new:
-            if len(memo) > REMEMBERED:
-                memo.clear()
-                new = set(words)
-            learn(new)
+            memo.update({word: before[word] for word in new if word in before})
+            learn(new.difference(memo))
         return b"".join(map(memo.__getitem__, words))
 
     return ids

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from failure_analytics.llm.common import written
+from failure_analytics.llm.common import forget, written
 from failure_analytics.llm.shared_index import SharedIndex
 
 ANCHOR = 24
@@ -298,25 +298,28 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     repeated = SharedIndex.write(counted.agg(F.sum("n").alias("value")).where("value > 1"), "anchors")
     stretches = written(_stretches(docs, repeated, copies, length), "stretches")
 
+    # The text of a stretch is kept once, and no longer than it takes to compare it.
     place = F.struct("doc_id", "start")
     firsts = written(
         stretches.groupBy("digest").agg(F.min(place).alias("first"), F.first("bytes").alias("bytes"), F.first("at_anchor").alias("at_anchor")),
         "first-stretches",
     )
-    blocks = _blocks(firsts, length)
-    alike = blocks.groupBy("core").agg(F.count("*").alias("alike")).where("alike > 1")
-    blocks = written(blocks.join(alike, "core"), "blocks")
-    parts = written(_different_blocks(blocks.where(F.col("alike") <= ALIKE), length), "compared-blocks").union(
-        _common_blocks(blocks.where(F.col("alike") > ALIKE), length)
+    occurrences = stretches.join(firsts.select("digest", "first"), "digest").select(
+        "row_key", "start", "strings", (place > F.col("first")).alias("again"), "digest"
     )
-
-    occurrences = stretches.select("row_key", "digest", "strings", place.alias("place"))
-    seen = occurrences.join(firsts.select("digest", "first"), "digest")
-    again = seen.where("place > first").select(
-        "row_key", F.col("place.start").alias("start"), (F.col("place.start") + F.col("strings") + length - 1).alias("stop")
-    )
-    partly = seen.where("place = first").join(parts, "digest").select(
-        "row_key", (F.col("place.start") + F.col("part_from")).alias("start"), (F.col("place.start") + F.col("part_to")).alias("stop")
+    occurrences = written(occurrences, "occurrences")
+    forget(stretches)
+    found = _blocks(firsts, length)
+    alike = found.groupBy("core").agg(F.count("*").alias("alike")).where("alike > 1")
+    blocks = written(found.join(alike, "core"), "blocks")
+    forget(firsts)
+    parts = _different_blocks(blocks.where(F.col("alike") <= ALIKE), length).union(_common_blocks(blocks.where(F.col("alike") > ALIKE), length))
+    parts = written(parts, "repeated-parts")
+    forget(blocks)
+
+    again = occurrences.where("again").select("row_key", "start", (F.col("start") + F.col("strings") + length - 1).alias("stop"))
+    partly = occurrences.where("not again").join(parts, "digest").select(
+        "row_key", (F.col("start") + F.col("part_from")).alias("start"), (F.col("start") + F.col("part_to")).alias("stop")
     )
     whole = copied.select("row_key", F.lit(0).cast("long").alias("start"), F.col("bytes").cast("long").alias("stop"))
     return again.union(partly).union(whole)
