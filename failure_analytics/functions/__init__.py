@@ -8,7 +8,6 @@ from failure_analytics.functions.expressions import (
     decimal_mean,
     is_fail,
     mean_of_hundredths,
-    na_to_null,
     normalize_result,
     parse_reading,
     parse_timestamp,
@@ -27,7 +26,6 @@ __all__ = [
     "decimal_mean",
     "is_fail",
     "mean_of_hundredths",
-    "na_to_null",
     "normalize_result",
     "parse_reading",
     "parse_timestamp",

@@ -42,11 +42,6 @@ PASS = "PASS"
 FAIL = "FAIL"
 
 
-def na_to_null(c: Column) -> Column:
-    """NULL when the value is exactly one of the NA tokens, else the value."""
-    return F.when(~c.isin(*NA_TOKENS), c)
-
-
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (Unicode aware, no regex)."""
     return F.btrim(c, F.lit(WHITESPACE))

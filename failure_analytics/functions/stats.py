@@ -32,6 +32,14 @@ def student_t_two_sided_p(r: Column, n: Column) -> Column:
     return F.when(r.isNotNull() & (n > F.lit(2)), F.when(x <= F.lit(0.0), F.lit(0.0)).otherwise(beta))
 
 
+def normal_two_sided_p(z: Column) -> Column:
+    """Chance that a standard normal value lies at least as far from 0 as ``z``."""
+    tail = F.call_function(
+        "try_reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), F.abs(z) / F.sqrt(F.lit(2.0))
+    )
+    return tail.cast("double")
+
+
 def zscore_columns(
     df: DataFrame,
     value: str,

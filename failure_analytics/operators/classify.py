@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from failure_analytics.functions.expressions import decimal_mean, is_fail, rnd
-from failure_analytics.sources.logs import DEFAULT_TAXONOMY, UNKNOWN_CATEGORY
+from failure_analytics.functions.expressions import WHITESPACE, decimal_mean, is_fail, rnd
+from failure_analytics.sources.logs import DEFAULT_TAXONOMY, UNKNOWN_CATEGORY, default_taxonomy
 
 
 def extract_failures(clean: DataFrame) -> DataFrame:
@@ -97,3 +97,30 @@ def category_share(summary: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("Count"), "Failure_Category")
     )
+
+
+def unmatched_error_codes(failures: DataFrame, taxonomy: DataFrame | None = None) -> DataFrame:
+    """Logged codes that the taxonomy lacks, with their failures and the known code each most likely means.
+
+    That is the longest known code which the text begins with, whatever the case
+    of A to Z, and which ends there as a word. White space before it is ignored.
+    Each text is cut to the lengths that known codes have, so that codes are
+    found by equality.
+    """
+    known = default_taxonomy(failures.sparkSession) if taxonomy is None else taxonomy
+    fold = lambda c: F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    logged = failures.groupBy("Error_Code").agg(F.count(F.lit(1)).alias("Failures"))
+    unmatched = logged.join(known.select("Error_Code"), "Error_Code", "left_anti")
+
+    codes = known.select(
+        fold(F.col("Error_Code")).alias("_folded"), F.struct((-F.char_length("Error_Code")).alias("order"), "Error_Code", "Failure_Category").alias("_known")
+    )
+    lengths = known.agg(F.collect_set(F.char_length("Error_Code")).alias("_lengths"))  # one row
+    text = F.ltrim("Error_Code", F.lit(WHITESPACE))
+    begins = unmatched.withColumn("_text", text).crossJoin(F.broadcast(lengths)).select("Error_Code", "_text", F.explode("_lengths").alias("_length"))
+    ends_there = ~F.substring("_text", F.col("_length") + 1, F.lit(1)).rlike("[\\p{L}\\p{Nd}_]")
+    cut = begins.where(ends_there).select("Error_Code", fold(F.substring("_text", F.lit(1), F.col("_length"))).alias("_folded"))
+    meant = cut.join(codes, "_folded").groupBy("Error_Code").agg(F.min("_known").alias("_known"))
+    return unmatched.join(meant, "Error_Code", "left").select(
+        "Error_Code", "Failures", F.col("_known.Error_Code").alias("Known_Code"), F.col("_known.Failure_Category").alias("Failure_Category")
+    ).orderBy(F.desc("Failures"), "Error_Code")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from failure_analytics.functions.expressions import counts, pct, rolling_mean_of_hundredths
+from failure_analytics.functions.stats import normal_two_sided_p
 from failure_analytics.operators.rates import rate_by_batch
 
 
@@ -104,3 +105,52 @@ def error_code_weekly_counts(failures: DataFrame) -> DataFrame:
         "Error_Code", iso_year("_monday").alias("Year"), iso_week("_monday").alias("Week"), "Failures",
         (F.col("Failures") - before).alias("Change"),
     ).orderBy("Error_Code", "Year", "Week")
+
+
+def rising_failure_rates(clean: DataFrame, significance: float = 0.05) -> DataFrame:
+    """Mann-Kendall trend test of the weekly failure rate, per test and for the whole log (NULL ``Test_Name``).
+
+    ``Score`` is the number of pairs of weeks in which the later rate is higher,
+    less those in which it is lower. Weeks without runs are skipped, and so are
+    those of 1970, which are clock resets. The log is read once: the weekly
+    counts of the tests add up to those of the whole log.
+    """
+    weekly = (
+        clean.groupBy("Test_Name", iso_year("Timestamp").alias("Year"), iso_week("Timestamp").alias("Week"))
+        .agg(*counts())
+        .where(F.col("Year") != 1970)
+    )
+    of_test = F.struct(F.lit(False).alias("_whole"), F.col("Test_Name").alias("_test"))
+    whole = F.struct(F.lit(True).alias("_whole"), F.lit(None).cast("string").alias("_test"))
+    series = F.when(F.col("Test_Name").isNull(), F.array(whole)).otherwise(F.array(of_test, whole))
+    rates = (
+        weekly.select("Year", "Week", "Total", "Failures", F.inline(series))
+        .groupBy("_whole", "_test", "Year", "Week")
+        .agg(F.sum("Total").alias("Total"), F.sum("Failures").alias("Failures"))
+    )
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct("Year", "Week", pct().alias("rate")))), lambda w: w["rate"])
+    tests = rates.groupBy("_whole", "_test").agg(ordered.alias("_rates"))  # one value for each week
+    add = lambda total, x: total + x
+
+    def later(rate, at):
+        after = F.slice("_rates", at + 2, F.size("_rates"))
+        return F.aggregate(after, F.lit(0).cast("long"), lambda total, x: total + F.signum(x - rate).cast("long"))
+
+    def tied(rate):
+        t = F.size(F.filter("_rates", lambda x: x == rate)).cast("long")
+        return t * (t - 1) * (2 * t + 5)
+
+    zero, n, s = F.lit(0).cast("long"), F.col("Weeks"), F.col("Score")
+    variance = (n * (n - 1) * (2 * n + 5) - F.col("_ties")) / F.lit(18.0)
+    return (
+        tests.select(
+            F.col("_test").alias("Test_Name"),
+            F.size("_rates").cast("long").alias("Weeks"),
+            F.aggregate(F.transform("_rates", later), zero, add).alias("Score"),
+            F.aggregate(F.transform(F.array_distinct("_rates"), tied), zero, add).alias("_ties"),
+        )
+        .withColumn("P_Value", F.when(s == 0, F.lit(1.0)).otherwise(normal_two_sided_p((s - F.signum(s)) / F.sqrt(variance))))
+        .withColumn("Is_Rising", (s > 0) & (F.col("P_Value") < significance))
+        .drop("_ties")
+        .orderBy(F.asc_nulls_last("Test_Name"))
+    )

@@ -43,7 +43,15 @@ class LogTables:
         written); a missing rule table falls back to the built-in defaults.
         """
         raw = read_logs(spark, table_path(folder, log_table))
+        return cls._with_rules(spark, raw, folder)
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, log_path: str, folder: str) -> "LogTables":
+        """The log from the headered CSV files in ``log_path``, the rule tables from ``folder``."""
+        return cls._with_rules(spark, read_logs(spark, log_path, "csv"), folder)
+
+    @classmethod
+    def _with_rules(cls, spark: SparkSession, raw: DataFrame, folder: str) -> "LogTables":
         def optional(name, reader):
             path = table_path(folder, name)
             return reader(spark, path) if _exists(spark, path) else None

@@ -30,6 +30,7 @@ from failure_analytics.operators import correlation as co
 from failure_analytics.operators import dashboard as db
 from failure_analytics.operators import rates as ra
 from failure_analytics.operators import report as rp
+from failure_analytics.operators import runs as ru
 from failure_analytics.operators import trends as tr
 from failure_analytics.functions.expressions import pct
 from failure_analytics.plans.inputs import LogTables
@@ -325,3 +326,9 @@ def quarantine_job(spark: SparkSession, tables: LogTables, output_dir: str) -> D
     """Write the quarantine table of rejected raw rows; return the stored table."""
     path = write_quarantine(tables, f"{output_dir.rstrip('/')}/quarantine_rejects")
     return spark.read.parquet(path)
+
+
+def deduplicate_job(tables: LogTables, output_dir: str) -> DataFrame:
+    """Write the clean log without repeated uploads; return the stored table."""
+    path = write_table(ru.deduplicate_logs(tables.clean), f"{output_dir.rstrip('/')}/deduplicate_logs")
+    return tables.raw.sparkSession.read.parquet(path)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from failure_analytics import operators as op
 from failure_analytics import streaming as streams
+from failure_analytics.operators import classify, runs, trends
 from failure_analytics.operators import retests as retests_op
-from failure_analytics.operators import trends
 from failure_analytics.operators.cleaning import CLEAN_SCHEMA
 from failure_analytics.plans import jobs
 from failure_analytics.plans.inputs import LogTables, job_folder, run_folder, scratch_folder, table_path
@@ -31,6 +31,11 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return _tables(spark, folder).clean
 
 
+def _clean_with_retests(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean log together with that of the retest stations."""
+    return _clean(spark, folder).unionByName(LogTables.from_folder(spark, folder, "retest_logs").clean)
+
+
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return op.classify_failures(op.extract_failures(t.clean), t.taxonomy)
@@ -99,6 +104,11 @@ def clean_logs(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.clean_logs_job(spark, _tables(spark, folder), run_folder(spark, "clean_logs", folder))
 
 
+def deduplicate_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean log with one row per run, however often it was uploaded, and return it."""
+    return jobs.deduplicate_job(_tables(spark, folder), run_folder(spark, "deduplicate_logs", folder))
+
+
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table of rejected raw rows and return it."""
     return jobs.quarantine_job(spark, _tables(spark, folder), run_folder(spark, "quarantine_rejects", folder))
@@ -130,8 +140,27 @@ def error_code_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def retest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How often a failed run is followed by a pass of the same device and test, over both logs."""
-    retests = LogTables.from_folder(spark, folder, "retest_logs").clean
-    return retests_op.retest_outcomes(_clean(spark, folder).unionByName(retests))
+    return retests_op.retest_outcomes(_clean_with_retests(spark, folder))
+
+
+def batch_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each batch's devices that pass all tests at first try, and after retests."""
+    return runs.batch_yield(_clean_with_retests(spark, folder))
+
+
+def time_to_first_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each batch's devices still without a failure after a given time under test."""
+    return runs.time_to_first_failure(_clean_with_retests(spark, folder))
+
+
+def co_failing_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of tests that the same devices fail, to find shared causes and redundant tests."""
+    return runs.co_failing_tests(_clean(spark, folder))
+
+
+def unmatched_error_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged codes that the taxonomy misses, each with the known code it most likely means."""
+    return classify.unmatched_error_codes(op.extract_failures(_clean(spark, folder)), _tables(spark, folder).taxonomy)
 
 
 def classify_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,6 +330,11 @@ def weekly_rate_by_test_year(spark: SparkSession, folder: str) -> DataFrame:
     return op.weekly_rate_by_test(_clean(spark, folder), by_year=True)
 
 
+def rising_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the weekly failure rate is rising, per test and for the whole log."""
+    return trends.rising_failure_rates(_clean(spark, folder))
+
+
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rate with its 7- and 14-row rolling means."""
     return op.daily_trend(op.daily_rate(_clean(spark, folder)))
@@ -405,6 +439,12 @@ def analyze_logs(spark: SparkSession, folder: str) -> DataFrame:
     return _job(jobs.analyze_logs, "analyze_logs", spark, folder)
 
 
+def analyze_csv_logs(spark: SparkSession, log_path: str, folder: str) -> DataFrame:
+    """Run the full analysis on a log delivered as headered CSV files, with the rule tables in ``folder``."""
+    tables = LogTables.from_csv(spark, log_path, folder)
+    return jobs.analyze_logs(spark, tables, run_folder(spark, "analyze_csv_logs", log_path), scratch_folder(spark, "analyze_csv_logs"))
+
+
 def extract_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Write the classified failures and their summaries."""
     return _job(jobs.extract_errors, "extract_errors", spark, folder)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from failure_analytics.functions.expressions import na_to_null
+from failure_analytics.functions.expressions import NA_TOKENS
 
 # Header names of the raw log, in logging order.
 LOG_COLUMNS = (
@@ -55,7 +59,16 @@ DEFAULT_BIN_EDGES = {
     "Execution_Time": [0.0, 50.0, 100.0, 150.0, 200.0, 250.0, 300.0, 350.0],
 }
 
+# What a column reads as in a Parquet file that lacks it: the column's default value, a text no log holds.
+ABSENT = "\u0001no such column\u0001"
+_DEFAULT = {"EXISTS_DEFAULT": f"'{ABSENT}'"}
+
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LOG_COLUMNS])
+# For reading many files: a file without one of the columns is then noticed.
+FILE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True, _DEFAULT) for c in LOG_COLUMNS])
+
+# Headered CSV as loggers write it: fields with commas, quotes or line breaks stand in quotes, inner ones doubled.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "inferSchema": "false"}
 
 
 def select_log_columns(df: DataFrame) -> DataFrame:
@@ -67,20 +80,51 @@ def select_log_columns(df: DataFrame) -> DataFrame:
     missing = [c for c in LOG_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"raw test log lacks required column(s): {', '.join(missing)}")
-    return df.select(*[na_to_null(F.col(c).cast("string")).alias(c) for c in LOG_COLUMNS])
+    return df.select(*[_value(c).alias(c) for c in LOG_COLUMNS])
+
+
+def _value(name: str) -> Column:
+    """The column's text, NULL for an NA token, an error for a file without the column."""
+    c = F.col(name).cast("string")
+    absent = F.raise_error(F.lit(f"a file of the raw test log lacks required column(s): {name}"))
+    return F.when(~c.isin(*NA_TOKENS, ABSENT), c).when(c == ABSENT, absent.cast("string"))
+
+
+def _read_csv_files(spark: SparkSession, path: str, options: dict) -> DataFrame:
+    """All CSV files below ``path``, each bound by its own header.
+
+    The headers are read first, so a file without a required column fails before
+    any work is done. Files with equal headers are then read together.
+    """
+    files = [row["path"] for row in spark.read.format("binaryFile").load(path).select("path").collect()]
+    if not files:
+        raise FileNotFoundError(f"no CSV files in {path}")
+    header = lambda file: tuple(spark.read.options(**options).csv(file).columns)
+    alike = defaultdict(list)
+    with ThreadPoolExecutor(16) as pool:
+        for file, columns in zip(files, pool.map(header, files)):
+            alike[columns].append(file)
+    parts = [select_log_columns(spark.read.options(**options).csv(group)) for group in alike.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_logs(spark: SparkSession, path: str, format: str = "parquet", **options) -> DataFrame:
     """Scan a raw test log (Parquet by default, or headered CSV) as text columns.
 
     Every value stays verbatim text except exact NA tokens, which become NULL.
-    For CSV the header row names the columns, doubled quotes escape a quote
-    and no type is inferred.
+    ``path`` is a file or a folder of files. Each file is bound by its own column
+    names or header, whatever their order; a file that lacks one of the ten
+    columns is an error. CSV fields may hold quoted line breaks, so a CSV file is
+    read by one task: deliver large logs in many files.
     """
-    reader = spark.read.format(format)
     if format == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("inferSchema", False)
-    return select_log_columns(reader.options(**options).load(path))
+        return _read_csv_files(spark, path, CSV_OPTIONS | options)
+    reader = spark.read.format(format).options(**options)
+    found = reader.load(path)
+    if format == "parquet" and all(f.dataType == T.StringType() for f in found.schema if f.name in LOG_COLUMNS):
+        select_log_columns(found)  # fails at once if the first file lacks a column
+        found = reader.schema(FILE_SCHEMA).load(path)
+    return select_log_columns(found)
 
 
 def read_taxonomy(spark: SparkSession, path: str) -> DataFrame:

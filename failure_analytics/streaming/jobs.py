@@ -31,7 +31,7 @@ from failure_analytics.operators import classify as cl
 from failure_analytics.operators import cleaning as cn
 from failure_analytics.operators.trends import iso_week, iso_year
 from failure_analytics.plans.inputs import is_directory
-from failure_analytics.sources.logs import RAW_SCHEMA, select_log_columns
+from failure_analytics.sources.logs import FILE_SCHEMA, select_log_columns
 from failure_analytics.sources.sinks import write_table
 
 BATCH_COLUMN = "micro_batch"
@@ -58,7 +58,7 @@ def stream_raw_logs(spark: SparkSession, path: str, max_files_per_trigger: int |
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no file has arrived yet
             raise
     reader = (
-        spark.readStream.schema(RAW_SCHEMA)
+        spark.readStream.schema(FILE_SCHEMA)
         .option("maxFilesPerTrigger", int(max_files_per_trigger or MAX_FILES))
         .option("maxFileAge", MAX_FILE_AGE)
     )

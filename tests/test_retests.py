@@ -38,6 +38,6 @@ def test_results_of_earlier_runs_stay_readable(spark):
     results = []
     for name in ("a/t", "b/t", "a/t"):
         os.makedirs(f"{top}/{name}", exist_ok=True)
-        shutil.copy(os.path.join(data_folder("sf0.001"), "test_logs.parquet"), f"{top}/{name}")
+        shutil.copyfile(os.path.join(data_folder("sf0.001"), "test_logs.parquet"), f"{top}/{name}/test_logs.parquet")
         results.append(queries.clean_logs(spark, f"{top}/{name}"))
     assert len({r.count() for r in results}) == 1
