@@ -9,6 +9,7 @@ aligned in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -23,9 +24,10 @@ TOKEN = re.compile(
     |<[!?/][^>]*+(?:>|\Z)""",
     re.S | re.X,
 )
-MOST_OPEN = 512  # elements nested deeper are laid out as children of the last one that fits
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]*+))?+""")
+NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.I)
+MOST_SPANNED = 1000  # columns or rows that one cell can span
 QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -75,7 +77,7 @@ P_LIMIT = frozenset("button table td th caption object template foreignobject mi
 
 
 class Node:
-    __slots__ = ("children", "content", "hidden", "label", "tag")
+    __slots__ = ("children", "columns", "content", "hidden", "label", "rows", "tag", "visible")
 
     def __init__(self, tag: str, attributes: str = "", within: str = "page"):
         self.tag = tag
@@ -83,8 +85,23 @@ class Node:
         self.label = within == "drawing" and self.content == "label"
         self.children: list[Node | str] = []
         self.hidden = tag in (NOT_SHOWN if within == "page" else NOT_DRAWN)
+        self.visible: bool | None = None  # None: as the element around it
+        self.columns = self.rows = 1
         if attributes and not self.hidden:
-            self.hidden = bool(HIDDEN_STYLE.search(attributes)) or bool(HIDDEN_ATTRIBUTE.search(QUOTED.sub('""', attributes)))
+            self._read(attributes)
+
+    def _read(self, attributes: str) -> None:
+        """What hides the element, and how many columns and rows a cell spans."""
+        found: dict[str, str] = {}
+        for name, value in ATTRIBUTE.findall(attributes):
+            found.setdefault(name.lower(), value.strip("\"'"))  # the first of a name counts
+        style = unescape(found.get("style", ""))
+        self.hidden = "hidden" in found or bool(NO_DISPLAY.search(style))
+        if shown := VISIBILITY.findall(style):
+            self.visible = shown[-1].lower() == "visible"
+        if self.tag in ("td", "th"):
+            span = lambda name: min(max(int(n), 1), MOST_SPANNED) if (n := found.get(name, "")[:9]).isdecimal() else 1
+            self.columns, self.rows = span("colspan"), span("rowspan")
 
 
 def self_closed(attributes: str) -> bool:
@@ -99,16 +116,22 @@ def build_tree(html: str) -> Node:
     """The element tree of a page; any input gives a tree."""
     root = Node("html")
     open_ = [root]
+    depths = defaultdict(list)  # where the open elements of each name stand
     at = 0
 
+    def end(depth: int) -> None:
+        """End all elements from this depth on."""
+        while len(open_) > depth:
+            depths[open_.pop().tag].pop()
+
+    def innermost(tags: frozenset) -> int:
+        return max((depths[tag][-1] for tag in tags if depths.get(tag)), default=0)
+
     def close(tags: frozenset, limit: frozenset) -> None:
         """End the innermost open element of these names within the limits."""
-        for depth in range(len(open_) - 1, 0, -1):
-            if open_[depth].tag in tags:
-                del open_[depth:]
-                return
-            if open_[depth].tag in limit:
-                return
+        depth = innermost(tags)
+        if depth and depth >= innermost(limit):
+            end(depth)
 
     def end_head() -> None:
         """End a head that is open at this place, also from within its noscript."""
@@ -116,7 +139,7 @@ def build_tree(html: str) -> Node:
         if open_[depth].tag == "noscript":
             depth -= 1
         if open_[depth].tag == "head":
-            del open_[depth:]
+            end(depth)
 
     def add_text(text: str) -> None:
         if open_[-1].tag in ("head", "noscript") and text.strip():
@@ -140,7 +163,7 @@ def build_tree(html: str) -> Node:
             end_head()
         if tag in NOT_FOREIGN:
             while open_[-1].content != "page":
-                open_.pop()
+                end(len(open_) - 1)
         within = open_[-1].content
         if within == "page":
             if tag in BLOCKS and open_[-1].tag != "html":
@@ -152,11 +175,12 @@ def build_tree(html: str) -> Node:
         if (within != "page" or tag in ("svg", "math")) and self_closed(found[3]):
             continue
         if tag in RAW:
-            end = re.compile(f"</{re.escape(tag)}[\\s/>]", re.I).search(html, at)
-            text = html[at : end.start() if end else len(html)]
+            stop = re.compile(f"</{re.escape(tag)}[\\s/>]", re.I).search(html, at)
+            text = html[at : stop.start() if stop else len(html)]
             node.children.append(unescape(text) if tag == "textarea" else text)
-            at = html.find(">", end.start()) + 1 or len(html) if end else len(html)
-        elif tag not in VOID and len(open_) < MOST_OPEN:
+            at = html.find(">", stop.start()) + 1 or len(html) if stop else len(html)
+        elif tag not in VOID:
+            depths[tag].append(len(open_))
             open_.append(node)
     add_text(html[at:])
     return root
@@ -199,6 +223,38 @@ class Flow:
         return "".join(self.parts)
 
 
+class Table:
+    """Rows of cells; columns that a cell above still covers stay empty."""
+
+    def __init__(self):
+        self.rows: list[list[str]] = []
+        self.covered: dict[int, int] = {}  # column: rows that are still covered
+
+    def start_row(self) -> None:
+        if self.rows:
+            self._skip(max(self.covered, default=-1) + 1)
+        self.rows.append([])
+
+    def _skip(self, upto: int | None = None) -> None:
+        """Leave out covered columns: those that come next, or all before ``upto``."""
+        row = self.rows[-1]
+        while len(row) < upto if upto is not None else self.covered.get(len(row)):
+            if self.covered.get(len(row)):
+                self.covered[len(row)] -= 1
+                if not self.covered[len(row)]:
+                    del self.covered[len(row)]
+            row.append("")
+
+    def add(self, text: str, columns: int, rows: int) -> None:
+        if not self.rows:
+            self.start_row()
+        self._skip()
+        row = self.rows[-1]
+        if rows > 1:
+            self.covered |= dict.fromkeys(range(len(row), len(row) + columns), rows - 1)
+        row += [text] + [""] * (columns - 1)
+
+
 def align(rows: list[list[str]]) -> str:
     """Rows of cells as lines with aligned columns; a cell may have several lines."""
     cells = [[cell.split("\n") for cell in row] for row in rows if any(row)]
@@ -219,11 +275,13 @@ def render(root: Node) -> str:
     """All visible text below a node."""
     flows, tables, lists = [Flow()], [], []
     pre = 0
+    visible = [True]
     todo: list[tuple[Node | str, bool]] = [(root, False)]
     while todo:
         node, leaving = todo.pop()
         if isinstance(node, str):
-            flows[-1].write(node, pre > 0)
+            if visible[-1]:
+                flows[-1].write(node, pre > 0)
             continue
         tag = node.tag
         if node.hidden:
@@ -232,14 +290,15 @@ def render(root: Node) -> str:
             flows[-1].space = True
         cell = tag in ("td", "th") and bool(tables)
         if not leaving:
+            visible.append(visible[-1] if node.visible is None else node.visible)
             if tag == "br":
                 flows[-1].gap += 1
             elif tag in BLOCKS and not cell:
                 flows[-1].block(1 + (tag in SPACED and not (lists and tag in ("ul", "ol", "p"))))
             if tag == "table":
-                tables.append([])
+                tables.append(Table())
             elif tag == "tr" and tables:
-                tables[-1].append([])
+                tables[-1].start_row()
             elif tag in ("ul", "ol", "menu", "dir"):
                 lists.append(0 if tag == "ol" else None)
             elif tag == "pre":
@@ -249,14 +308,13 @@ def render(root: Node) -> str:
             todo.append((node, True))
             todo.extend((child, False) for child in reversed(node.children))
             continue
+        visible.pop()
         if cell or tag == "li" or tag == "table":
             text = flows.pop().text()
             if cell:
-                if not tables[-1]:
-                    tables[-1].append([])
-                tables[-1][-1].append(text)
+                tables[-1].add(text, node.columns, node.rows)
             elif tag == "table":
-                table = align(tables.pop())
+                table = align(tables.pop().rows)
                 flows[-1].write("\n".join(filter(None, (text, table))), True)
             elif text:
                 mark = "- "

@@ -268,3 +268,19 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, docs, empty, rows):
     ids = {r["doc_id"] for r in table.collect()}
     assert set(range(3, 40)) <= ids and not ids & {40, 41, 42, 43, 44}
     assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() >= table.count()
+
+
+def test_page_text_shows_what_is_visible_and_nothing_else():
+    deep = "<div>" * 600
+    shown = {
+        '<p title="display:none">shown': "shown",
+        "<p data-x='style=display:none' class=hidden>shown": "shown",
+        "<p style='color:red; DISPLAY : none'>no</p><p HIDDEN>no</p>yes": "yes",
+        deep + "<div hidden><b>no</b> no</div>yes" + "</div>" * 600 + "<p>end": "yes\n\nend",
+        "<div style='visibility:hidden'>no <b style='visibility:visible'>yes <i>too</i></b> no</div>": "yes too",
+        "<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>": "ab     c\n1   2  3",
+        "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>": "a  b\n   c\nd  e",
+        "<table><tr><td>a<td rowspan=3>b<tr><td>c<tr><td>d<tr><td>e<td>f</table>": "a  b\nc\nd\ne  f",
+    }
+    assert {page: html_text.page_text(page) for page in shown} == shown
+    assert html_text.page_text("<li><ul>" + "<b>" * 50_000 + "<li></i>" * 50_000 + "end").endswith("end")
