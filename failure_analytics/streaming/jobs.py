@@ -72,8 +72,32 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
+def _fail_on_replaced_files(checkpoint_dir: str) -> None:
+    """Raise an error if a file that the stream has read was written anew since.
+
+    A stream reads each path once. The rows of a replaced file would be missing
+    from its result without notice.
+    """
+    spark = SparkSession.active()
+    log = f"{checkpoint_dir.rstrip('/')}/sources/0"
+    if not is_directory(spark, log):
+        return
+    path = F.regexp_replace("path", "^([a-z0-9]+):/+", "$1:/")
+    entries = spark.read.text(log).where(F.col("value").startswith("{")).select(F.from_json("value", "path string, timestamp long").alias("e"))
+    read = entries.select("e.*").groupBy(path.alias("file")).agg(F.max("timestamp").alias("timestamp"))
+    folders = [row[0] for row in read.select(F.regexp_replace("file", "/[^/]*$", "")).distinct().collect()]
+    folders = [folder for folder in folders if is_directory(spark, folder)]
+    if not folders:
+        return
+    now = spark.read.format("binaryFile").load(folders).select(path.alias("file"), F.unix_millis("modificationTime").alias("written"))
+    replaced = read.join(now, "file").where(F.col("written") != F.col("timestamp")).first()
+    if replaced:
+        raise ValueError(f"{replaced['file']} was replaced after the stream had read it; start the stream with a new checkpoint and output")
+
+
 def _run(query_builder, checkpoint_dir: str, trigger: dict | None):
     """Start a stream and, for a run-to-completion trigger, wait until it ends."""
+    _fail_on_replaced_files(checkpoint_dir)
     trig = trigger if trigger is not None else {"availableNow": True}
     q = query_builder.option("checkpointLocation", checkpoint_dir).trigger(**trig).start()
     if trig.get("availableNow") or trig.get("once"):

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from failure_analytics import operators as op
+from failure_analytics.operators import anomalies, correlation, rates, report, trends
 from tests.conftest import clean_rows
 
 
@@ -274,3 +275,30 @@ def test_batch_test_zscores_score_within_each_test(spark):
     assert a["Batch_06"]["Failure_Rate"] == 0.45
     assert all(r["Z_Score"] is None and not r["Is_Anomaly"] for r in b)
     assert [(r["Test_Name"], r["Batch_ID"]) for r in out] == sorted((r["Test_Name"], r["Batch_ID"]) for r in out)
+
+
+def test_report_findings_by_hand(spark):
+    """Made-up log: one bad batch of ten, which runs hot, and one bad test; every rule of the report has something to find."""
+    rows = []
+    for batch in range(10):
+        for i in range(20):
+            bad = batch == 9 and i < 18
+            rows.append({
+                "Batch_ID": f"b{batch}", "Test_Name": "t1" if bad else "t2", "Temperature": 95.0 if bad else 45.0 + i % 2,
+                "Result": "FAIL" if bad else "PASS",
+            })
+    clean = clean_rows(spark, rows)
+    overall = report.overall_rate(clean)
+    assert overall.first()[0] == pytest.approx(9.0)
+    temperature, batches = rates.rate_by_temperature(clean), trends.batch_comparison(clean)
+    assert [(r["Temperature_bin"], r["Total"]) for r in report.elevated_temperature_ranges(temperature, overall).collect()] == [("(90, 100]", 18)]
+    assert [r["Batch_ID"] for r in report.flagged_batches(batches, overall).where("Is_Elevated").collect()] == ["b9"]
+    found = correlation.correlation_significance(clean)
+    hot = report.temperature_correlation(found).collect()
+    r = np.corrcoef([x["Temperature"] for x in rows], [x["Result"] == "FAIL" for x in rows])[0, 1]
+    assert len(hot) == 1 and hot[0]["Correlation"] == round(r, 4) and hot[0]["Strength"] == "Strong" and hot[0]["Significant"]
+    findings = report.key_findings(
+        report.worst_test(rates.rate_by_test(clean)), temperature, overall,
+        anomalies.anomalous_batches(anomalies.batch_zscores(clean)), correlation.feature_correlations(clean),
+    ).collect()
+    assert [tuple(r)[2:] for r in findings] == [(True, "t1"), (True, "(90, 100]"), (True, "b9"), (True, "Temperature")]

@@ -129,3 +129,17 @@ def test_a_registered_stream_resumes(spark):
         _add(os.path.join(src, "test_logs.parquet"), [part], i)
         got = queries.stream_clean_logs(spark, src)
     assert _rows(got) == _rows(queries.clean_logs(spark, src))
+
+
+def test_a_replaced_file_is_an_error(spark):
+    src, parts = _split_source(3)
+    _add(src, parts[:2], 0)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = lambda: st.stream_cleaning_report(spark, src, None, f"{out}/report", f"{out}/checkpoint")
+    run()
+    _add(src, parts[2:], 2)
+    run()
+    _add(src, parts[1:2], 0)
+    os.utime(os.path.join(src, "part-000.parquet"), (1, 1))
+    with pytest.raises(ValueError, match="part-000.parquet was replaced"):
+        run()
