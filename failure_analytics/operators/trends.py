@@ -107,6 +107,21 @@ def error_code_weekly_counts(failures: DataFrame) -> DataFrame:
     ).orderBy("Error_Code", "Year", "Week")
 
 
+def per_test_and_whole_log(counted: DataFrame, *period: str) -> DataFrame:
+    """Counts per test and period as one series for each named test, and one of all rows.
+
+    ``_test`` names the series; that of the whole log has ``_whole`` true and no name.
+    """
+    of_test = F.struct(F.lit(False).alias("_whole"), F.col("Test_Name").alias("_test"))
+    whole = F.struct(F.lit(True).alias("_whole"), F.lit(None).cast("string").alias("_test"))
+    series = F.when(F.col("Test_Name").isNull(), F.array(whole)).otherwise(F.array(of_test, whole))
+    return (
+        counted.select(*period, "Total", "Failures", F.inline(series))
+        .groupBy("_whole", "_test", *period)
+        .agg(F.sum("Total").alias("Total"), F.sum("Failures").alias("Failures"))
+    )
+
+
 def rising_failure_rates(clean: DataFrame, significance: float = 0.05) -> DataFrame:
     """Mann-Kendall trend test of the weekly failure rate, per test and for the whole log (NULL ``Test_Name``).
 
@@ -120,14 +135,7 @@ def rising_failure_rates(clean: DataFrame, significance: float = 0.05) -> DataFr
         .agg(*counts())
         .where(F.col("Year") != 1970)
     )
-    of_test = F.struct(F.lit(False).alias("_whole"), F.col("Test_Name").alias("_test"))
-    whole = F.struct(F.lit(True).alias("_whole"), F.lit(None).cast("string").alias("_test"))
-    series = F.when(F.col("Test_Name").isNull(), F.array(whole)).otherwise(F.array(of_test, whole))
-    rates = (
-        weekly.select("Year", "Week", "Total", "Failures", F.inline(series))
-        .groupBy("_whole", "_test", "Year", "Week")
-        .agg(F.sum("Total").alias("Total"), F.sum("Failures").alias("Failures"))
-    )
+    rates = per_test_and_whole_log(weekly, "Year", "Week")
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("Year", "Week", pct().alias("rate")))), lambda w: w["rate"])
     tests = rates.groupBy("_whole", "_test").agg(ordered.alias("_rates"))  # one value for each week
     add = lambda total, x: total + x

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from failure_analytics import operators as op
 from failure_analytics import streaming as streams
-from failure_analytics.operators import classify, runs, trends
+from failure_analytics.operators import change_points, classify, runs, trends
 from failure_analytics.operators import retests as retests_op
 from failure_analytics.operators.cleaning import CLEAN_SCHEMA
 from failure_analytics.plans import jobs
@@ -335,6 +335,11 @@ def rising_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rising_failure_rates(_clean(spark, folder))
 
 
+def rate_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods between the days on which the failure rate shifted, per test and for the whole log."""
+    return change_points.rate_change_points(_clean(spark, folder))
+
+
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rate with its 7- and 14-row rolling means."""
     return op.daily_trend(op.daily_rate(_clean(spark, folder)))
