@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from failure_analytics.plans.inputs import scratch_folder, table_path
 
@@ -59,6 +60,25 @@ def forget(table: DataFrame) -> None:
     path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def with_others_aside(
+    docs: DataFrame, used: Iterable[str], work: Callable[[DataFrame], DataFrame], results: Iterable[str] = ()
+) -> DataFrame:
+    """What ``work`` makes of the ``used`` columns, with all other columns of ``docs`` beside it.
+
+    The others travel in one struct, so no helper column of ``work`` can clash
+    with them. ``results`` are the columns that it adds; they replace columns of
+    the same names.
+    """
+    used, results = {u.lower() for u in used}, list(results)
+    kept = [c for c in docs.columns if c.lower() not in {r.lower() for r in results}]
+    column = {c: F.col("`" + c.replace("`", "``") + "`") for c in kept}
+    others = [column[c] for c in kept if c.lower() not in used]
+    aside = [F.struct(*others).alias("other_columns")] if others else []
+    done = work(docs.select(*(column[c] for c in kept if c.lower() in used), *aside))
+    back = (column[c] if c.lower() in used else F.col("other_columns")[c].alias(c) for c in kept)
+    return done.select(*back, *results)
+
+
 class Memo(dict):
     """Remembers what ``make`` returned for the keys asked for lately.
 

@@ -14,14 +14,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from failure_analytics.llm.common import WORD_BREAK, written
+from failure_analytics.llm.common import WORD_BREAK, with_others_aside, written
 
 SYMBOLS = "[#*$%&|<>]"
 
-# Measure, by what it is divided, and the least spread that it is taken to have,
-# so that a kind whose documents are all alike does not reject small departures.
+COUNTS = ("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", "n_symbols")
+
+# Measure, by what it is divided, and the least spread that it is taken to have.
+# The last one counts where most documents of a kind have the same value, such as
+# no repeated line at all, so that small departures from it are not rejected.
 MEASURES = {
-    "word_length": ("word_chars", "n_words", 1.0),
+    "word_length": ("word_chars", "n_words", 0.1),
     "symbols_per_word": ("n_symbols", "n_words", 0.05),
     "repeated_lines": ("n_dup_lines", "n_lines", 0.1),
     "repeated_words": ("n_repeat_words", "n_words", 0.1),
@@ -98,9 +101,10 @@ def with_verdicts(docs: DataFrame, spread: float = 4.0, language_documents: int
 
     ``base_failed``: under 50 words, or more than half the words are in
     repeated windows. Other documents are kept when every measure lies within
-    ``spread`` times the usual spread around the quartiles of their language
-    and source. A null language or source is a kind of its own. The quartiles
-    are blended with those of the language, which counts for as much as
+    ``spread`` times the usual spread around the middle of their language and
+    source: the range that leaves out a fifth of the documents on either side.
+    A null language or source is a kind of its own. The limits of this range are
+    blended with those of the language, which counts for as much as
     ``language_documents`` documents. As in any mixture, the distance between
     the two adds to the spread, so that a small kind unlike its language is not
     rejected as a whole.
@@ -118,7 +122,7 @@ def with_verdicts(docs: DataFrame, spread: float = 4.0, language_documents: int
     def bounds(measure: str) -> list[Column]:
         share = F.col("n") / (F.col("n") + F.lit(language_documents))
         own, common = (
-            [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75)] for sketch in (measure, f"{measure}_of_lang")
+            [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.2, 0.8)] for sketch in (measure, f"{measure}_of_lang")
         )
         low, high = (share * a + (1 - share) * b for a, b in zip(own, common))
         apart = F.abs(own[0] + own[1] - common[0] - common[1]) / 2
@@ -136,5 +140,10 @@ def with_verdicts(docs: DataFrame, spread: float = 4.0, language_documents: int
 
 
 def judge(docs: DataFrame, spread: float = 4.0) -> DataFrame:
-    """Measure every document once, then add the verdicts. Needs ``text``, ``lang`` and ``source``."""
-    return with_verdicts(written(measured(docs), "quality"), spread)
+    """Measure every document once, then add the verdicts. Needs ``text``, ``lang`` and ``source``.
+
+    Repeated rows are judged alike and all stay; an empty table gives an empty
+    one. Extra columns are kept, but for those with the names of results.
+    """
+    judged = lambda d: with_verdicts(written(measured(d), "quality"), spread)
+    return with_others_aside(docs, ["text", "lang", "source"], judged, [*COUNTS, "base_failed", "kept"])

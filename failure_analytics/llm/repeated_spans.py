@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from failure_analytics.llm.common import forget, written
+from failure_analytics.llm.common import forget, with_others_aside, written
 from failure_analytics.llm.shared_index import SharedIndex
 
 ANCHOR = 24
@@ -35,6 +35,8 @@ ALIKE = 1_000
 BLOCKS = 4  # to which the strings around one anchor are dealt
 TASK_BYTES = 1 << 20
 
+RESULTS = ("kept_bytes", "n_bytes", "n_removed", "n_spans")
+
 
 def anchors(text: bytes, length: int):
     """Yield arrays (start, strings, anchor hash, anchor's place): runs of strings that share one anchor."""
@@ -335,17 +337,19 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) ->
     characters that a cut has split. A null text counts as empty. Repeated rows keep what one
     such row would keep, and rows that share a ``doc_id`` are one document.
     """
-    results = ["kept_bytes", "n_bytes", "n_removed", "n_spans"]
+    return with_others_aside(docs, ["doc_id", "text"], lambda d: _without_repeats(d, length, as_text), RESULTS)
+
+
+def _without_repeats(docs: DataFrame, length: int, as_text: bool) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    kept = docs.drop(*results)
-    keyed = kept.withColumn("row_key", F.xxhash64("doc_id", F.md5(text)))
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.md5(text)))
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     spans = repeated_spans(keyed.select("row_key", order.alias("doc_id"), text.alias("text")), length)
     spans = spans.groupBy("row_key").agg(F.collect_list(F.struct("start", "stop")).alias("cut"))  # of one document's length at most
-    schema = kept.withColumns(
+    schema = docs.withColumns(
         {"kept_bytes": F.lit("" if as_text else b""), **{n: F.lit(0).cast("long") for n in ("n_bytes", "n_removed", "n_spans")}}
     ).schema
-    columns = kept.columns
+    columns = docs.columns
 
     def convert(batches):
         for batch in batches:
@@ -363,7 +367,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) ->
                 out.append((left.decode(errors="ignore") if as_text else left, len(data), len(data) - len(left), n_spans))
             values = list(zip(*out)) or [()] * 4
             types = [pa.string() if as_text else pa.binary(), *[pa.int64()] * 3]
-            added = {n: pa.array(v, t) for n, v, t in zip(results, values, types)}
+            added = {n: pa.array(v, t) for n, v, t in zip(RESULTS, values, types)}
             yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in columns} | added)
 
     return keyed.join(spans, "row_key", "left").mapInArrow(convert, schema)

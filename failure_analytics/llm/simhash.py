@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from failure_analytics.llm.common import written
+from failure_analytics.llm.common import with_others_aside, written
 from failure_analytics.llm.components import connected_components
 
 SEED = 42
@@ -108,6 +108,10 @@ def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2)
     id the one with the smallest digest. Rows without an id come last. The id
     need not be unique: rows of different groups never replace each other.
     """
+    return with_others_aside(docs, ["doc_id", "text"], lambda d: _firsts_of_groups(d, words, max_bits))
+
+
+def _firsts_of_groups(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     marked = docs.withColumn("text_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
     prints = written(fingerprints(marked.select("doc_id", "text", "text_digest"), words).drop("text"), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("first_id"), F.col("text_digest").alias("first_digest"))

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import tiktoken
 import xxhash
 from tokenizers import Tokenizer
@@ -258,6 +259,31 @@ def test_different_texts_without_or_with_equal_ids_stay(spark):
     assert got == Counter([(None, texts[0]), (None, texts[1]), (1, texts[2]), (3, texts[3]), (3, texts[4]), (None, "")])
 
 
+def test_stages_leave_other_columns_alone_whatever_their_names(spark, docs, empty):
+    """The values of these columns are made up; their names are those that the stages use themselves."""
+    names = ["text_digest", "first_id", "no_id", "fingerprint", "component", "row_key", "cut", "n_bytes", "n_removed", "kept_bytes"]
+    names += ["measured_text", "kind_lang", "of_lang", "n", "n_words", "kept", "base_failed", "other_columns", "a.b"]
+    clashing = {name: F.concat(F.lit(name), F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))) for name in names}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        usual = Counter(map(tuple, stage(spark, docs, "").collect()))
+        after = stage(spark, docs.withColumns(clashing), "")
+        assert after.columns == [*docs.columns, *names], name
+        found = after.collect()
+        assert Counter(tuple(r)[: len(docs.columns)] for r in found) == usual, name
+        assert all([*r][len(docs.columns) :] == [f"{n}{'-' if r['doc_id'] is None else r['doc_id']}" for n in names] for r in found), name
+        assert stage(spark, empty.withColumns(clashing), "").count() == 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs.withColumns(clashing), "").count() >= docs.count()
+
+
+def test_width_of_the_usual_range_follows_the_documents(spark):
+    """Made-up texts of four-letter words, or of two to eight letters, and one text of six-letter words in each kind."""
+    even = [(i, " ".join("".join(pick.choices("abcdefgh", k=4)) for _ in range(60 + i % 9)) + "s" * (i % 40), "en", "even") for i in range(100)]
+    mixed = [(i, " ".join("".join(pick.choices("abcdefgh", k=pick.choice((3, 7)) if i % 2 else 5)) + "x" * (i % 3) for _ in range(60)), "de", "mixed") for i in range(100, 200)]
+    six = " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(80))
+    table = spark.createDataFrame([*even, *mixed, (200, six, "en", "even"), (201, six, "de", "mixed")], "doc_id long, text string, lang string, source string")
+    assert [r["doc_id"] for r in quality.judge(table).where("not kept").collect()] == [200]
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, docs, empty, rows):
     table = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
