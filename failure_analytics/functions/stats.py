@@ -1,4 +1,4 @@
-"""Statistics expressions: standard scores and Student-t p-values."""
+"""Statistics expressions: standard scores, p-values and binomial tails."""
 
 from __future__ import annotations
 
@@ -40,6 +40,22 @@ def normal_two_sided_p(z: Column) -> Column:
     return tail.cast("double")
 
 
+def binomial_upper_tail(k: Column, n: Column, p: Column) -> Column:
+    """Probability of at least ``k`` successes in ``n`` trials that each succeed with probability ``p``.
+
+    This equals the regularised incomplete beta function I(p; k, n - k + 1).
+    """
+    beta = F.call_function(
+        "reflect",
+        F.lit("org.apache.commons.math3.special.Beta"),
+        F.lit("regularizedBeta"),
+        p.cast("double"),
+        k.cast("double"),
+        (n - k + F.lit(1)).cast("double"),
+    )
+    return F.when(k <= F.lit(0), F.lit(1.0)).otherwise(beta.cast("double"))
+
+
 def zscore_columns(
     df: DataFrame,
     value: str,

@@ -74,6 +74,21 @@ def bin_spine(edges_row: DataFrame) -> DataFrame:
     )
 
 
+def with_bin_label(clean: DataFrame, column: str, bin_edges: DataFrame | None = None) -> DataFrame:
+    """Append ``<column>_bin``, the label of the bin ``(lo, hi]`` that holds the reading; NULL outside all bins."""
+    edges, size = F.col("Edges"), F.size("Edges")
+    between = F.slice(edges, F.lit(1), F.greatest(size - F.lit(1), F.lit(0)))
+    labels = F.transform(between, lambda lo, i: _bin_label(lo, F.get(edges, i + F.lit(1)), F.col("_decimals")))
+    row = _edges_row(clean, column, None, bin_edges).select("Edges", _decimals(edges).alias("_decimals"))
+    row = row.select(edges.alias("_edges"), labels.alias("_labels"))
+    below = F.size(F.filter("_edges", lambda e: e < F.col(column)))
+    return (
+        clean.crossJoin(F.broadcast(row))
+        .withColumn(f"{column}_bin", F.get("_labels", below - F.lit(1)))
+        .drop("_edges", "_labels")
+    )
+
+
 def binned_rates(clean: DataFrame, column: str, edges_row: DataFrame, result: str = "Result") -> DataFrame:
     """Failure rates per bin ``(lo, hi]`` of ``column``, every bin listed in order.
 

@@ -29,6 +29,7 @@ from failure_analytics.operators import cleaning as cn
 from failure_analytics.operators import correlation as co
 from failure_analytics.operators import dashboard as db
 from failure_analytics.operators import rates as ra
+from failure_analytics.operators import repairs
 from failure_analytics.operators import report as rp
 from failure_analytics.operators import runs as ru
 from failure_analytics.operators import trends as tr
@@ -332,3 +333,9 @@ def deduplicate_job(tables: LogTables, output_dir: str) -> DataFrame:
     """Write the clean log without repeated uploads; return the stored table."""
     path = write_table(ru.deduplicate_logs(tables.clean), f"{output_dir.rstrip('/')}/deduplicate_logs")
     return tables.raw.sparkSession.read.parquet(path)
+
+
+def repair_ids_job(tables: LogTables, output_dir: str) -> DataFrame:
+    """Write the clean log with repaired device and batch IDs; return the stored table."""
+    path = write_table(repairs.repair_ids(tables.clean), f"{output_dir.rstrip('/')}/repair_ids")
+    return tables.raw.sparkSession.read.parquet(path)

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from failure_analytics import operators as op
 from failure_analytics import streaming as streams
-from failure_analytics.operators import change_points, classify, runs, trends
+from failure_analytics.operators import change_points, classify, hotspots, runs, trends
 from failure_analytics.operators import retests as retests_op
 from failure_analytics.operators.cleaning import CLEAN_SCHEMA
-from failure_analytics.plans import jobs
+from failure_analytics.plans import jobs, log_store
 from failure_analytics.plans.inputs import LogTables, job_folder, run_folder, scratch_folder, table_path
 
 
@@ -109,6 +109,19 @@ def deduplicate_logs(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.deduplicate_job(_tables(spark, folder), run_folder(spark, "deduplicate_logs", folder))
 
 
+def repair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean log with misspelt device IDs and missing batch IDs repaired, and return it."""
+    return jobs.repair_ids_job(_tables(spark, folder), run_folder(spark, "repair_ids", folder))
+
+
+def load_log_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the log and then that of the retest stations into one store; return its daily failure rates."""
+    store = run_folder(spark, "load_log_delivery", folder)
+    for delivery in ("test_logs", "retest_logs"):
+        log_store.load_delivery(LogTables.from_folder(spark, folder, delivery).clean, store)
+    return log_store.daily_rates(spark, store)
+
+
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table of rejected raw rows and return it."""
     return jobs.quarantine_job(spark, _tables(spark, folder), run_folder(spark, "quarantine_rejects", folder))
@@ -239,6 +252,18 @@ def condition_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     return op.condition_failure_model(_clean(spark, folder))
 
 
+def adjusted_batch_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rate per batch, adjusted for the tests and conditions it ran under."""
+    t = _tables(spark, folder)
+    return hotspots.adjusted_batch_rates(t.clean, t.bin_edges)
+
+
+def failure_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of batch, test, temperature and voltage that fail far more often than the rest."""
+    t = _tables(spark, folder)
+    return hotspots.failure_hotspots(t.clean, t.bin_edges)
+
+
 # Anomalies ------------------------------------------------------------------
 
 
@@ -550,3 +575,11 @@ def stream_device_zscores(spark: SparkSession, folder: str) -> DataFrame:
 def stream_spike_days(spark: SparkSession, folder: str) -> DataFrame:
     """Running 14-day spike days of the streamed log."""
     return _stream_table(streams.stream_spike_days, "stream_spike_days", spark, folder)
+
+
+def stream_deduplicate_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed clean log with one row per run, however late a repeated upload arrives."""
+    t = _tables(spark, folder)
+    out, ckpt = _stream_paths(spark, "stream_deduplicate_logs", folder)
+    streams.stream_deduplicate_logs(spark, table_path(folder, "test_logs"), t.valid_ranges, f"{out}/clean_logs", ckpt)
+    return streams.read_deduplicated(spark, f"{out}/clean_logs")
