@@ -47,11 +47,13 @@ def adjusted_batch_rates(clean: DataFrame, bin_edges: DataFrame | None = None) -
     shares = cells.groupBy(*KIND).agg((F.sum("Failures") / F.sum("Total")).alias("_share"))
     overall = cells.agg(F.try_divide(F.sum("Failures"), F.sum("Total")).alias("_overall"))
     ratio = F.try_divide(F.col("Failures"), F.col("Expected"))
+    # Dropping the NULL batch by a count keeps that filter out of the scan, which the shares can then reuse.
     return (
-        cells.where(F.col("Batch_ID").isNotNull()).alias("cell")
+        cells.alias("cell")
         .join(shares.alias("kind"), _same("cell", "kind", KIND))
         .groupBy("Batch_ID")
-        .agg(*_sums(), F.sum(F.col("Total") * F.col("_share")).alias("Expected"))
+        .agg(*_sums(), F.sum(F.col("Total") * F.col("_share")).alias("Expected"), F.count("Batch_ID").alias("_named"))
+        .where(F.col("_named") > 0)
         .crossJoin(F.broadcast(overall))
         .select("Batch_ID", "Total", "Failures", "Expected", ratio.alias("Ratio"), (ratio * F.col("_overall") * 100).alias("Adjusted_Rate_Pct"))
         .orderBy("Batch_ID")

@@ -89,6 +89,17 @@ def with_bin_label(clean: DataFrame, column: str, bin_edges: DataFrame | None =
     )
 
 
+def bin_counts(clean: DataFrame, column: str, edges_row: DataFrame, result: str = "Result") -> DataFrame:
+    """Runs and failures per ``Bin``; those outside all bins have a number that no bin has."""
+    return (
+        clean.select(F.col(column).alias("_v"), is_fail(result).alias("_fail"))
+        .crossJoin(F.broadcast(edges_row))
+        .select(F.coalesce(F.size(F.filter("Edges", lambda e: e < F.col("_v"))), F.lit(0)).alias("Bin"), "_fail")
+        .groupBy("Bin")
+        .agg(F.count(F.lit(1)).alias("Total"), F.count_if("_fail").alias("Failures"))
+    )
+
+
 def binned_rates(clean: DataFrame, column: str, edges_row: DataFrame, result: str = "Result") -> DataFrame:
     """Failure rates per bin ``(lo, hi]`` of ``column``, every bin listed in order.
 
@@ -98,19 +109,10 @@ def binned_rates(clean: DataFrame, column: str, edges_row: DataFrame, result: st
     with the edges as given, so decimal edges such as 0.8 hold exactly the
     readings written 0.8. Empty bins have zero counts and a NULL rate.
     """
-    n_edges = F.size("Edges")
-    binned = (
-        clean.select(F.col(column).alias("_v"), is_fail(result).alias("_fail"))
-        .crossJoin(F.broadcast(edges_row))
-        .select(
-            F.size(F.filter("Edges", lambda e: e < F.col("_v"))).alias("Bin"),
-            n_edges.alias("_n"),
-            "_fail",
-        )
-        .where((F.col("Bin") >= 1) & (F.col("Bin") < F.col("_n")))
-        .groupBy("Bin")
-        .agg(F.count(F.lit(1)).alias("Total"), F.count_if("_fail").alias("Failures"))
-    )
+    return _rates_of_bins(bin_counts(clean, column, edges_row, result), column, edges_row)
+
+
+def _rates_of_bins(binned: DataFrame, column: str, edges_row: DataFrame) -> DataFrame:
     label = f"{column}_bin"
     return (
         bin_spine(edges_row)
@@ -168,6 +170,35 @@ def rate_by_temperature(clean: DataFrame, bin_edges: DataFrame | None = None) ->
     return binned_rates(clean, "Temperature", _edges_row(clean, "Temperature", None, bin_edges))
 
 
+def overall_of_counts(counted: DataFrame) -> DataFrame:
+    """One row, ``Overall_Failure_Rate_Pct``, from counts that cover every run; unrounded, 0 when empty."""
+    rate = pct(F.sum("Failures"), F.sum("Total"), digits=None)
+    return counted.agg(F.coalesce(rate, F.lit(0.0)).alias("Overall_Failure_Rate_Pct"))
+
+
+def temperature_and_overall_rates(clean: DataFrame, bin_edges: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`rate_by_temperature` and the overall rate, both from one count of the log."""
+    edges_row = _edges_row(clean, "Temperature", None, bin_edges)
+    counted = bin_counts(clean, "Temperature", edges_row)
+    return _rates_of_bins(counted, "Temperature", edges_row), overall_of_counts(counted)
+
+
+def batch_and_overall_rates(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`rate_by_batch` and the overall rate, both from one count of the log.
+
+    Runs without a batch count towards the overall rate. They are dropped from
+    the batches by a count taken after the shuffle, since a filter on the key
+    would go into the scan and make it a second one.
+    """
+    counted = clean.groupBy("Batch_ID").agg(*counts())
+    batches = (
+        counted.groupBy("Batch_ID")
+        .agg(F.sum("Total").alias("Total"), F.sum("Failures").alias("Failures"), F.count("Batch_ID").alias("_named"))
+        .where(F.col("_named") > 0)
+    )
+    return batches.select("Batch_ID", "Total", "Failures", pct().alias("Failure_Rate_Pct")).orderBy("Batch_ID"), overall_of_counts(counted)
+
+
 def rate_by_voltage(clean: DataFrame, bin_edges: DataFrame | None = None) -> DataFrame:
     """Failure rate by voltage bin (eight 0.1 V bins from 0.7 to 1.5 by default)."""
     return binned_rates(clean, "Voltage", _edges_row(clean, "Voltage", None, bin_edges))

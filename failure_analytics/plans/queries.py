@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from failure_analytics import operators as op
 from failure_analytics import streaming as streams
-from failure_analytics.operators import change_points, classify, hotspots, runs, trends
+from failure_analytics.operators import change_points, classify, hotspots, rates, runs, trends
 from failure_analytics.operators import retests as retests_op
 from failure_analytics.operators.cleaning import CLEAN_SCHEMA
 from failure_analytics.plans import jobs, log_store
@@ -435,13 +435,12 @@ def temperature_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def elevated_temperature_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature bins above 1.5 times the overall rate."""
     t = _tables(spark, folder)
-    return op.elevated_temperature_ranges(op.rate_by_temperature(t.clean, t.bin_edges), op.overall_rate(t.clean))
+    return op.elevated_temperature_ranges(*rates.temperature_and_overall_rates(t.clean, t.bin_edges))
 
 
 def flagged_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batch comparison flagged at twice the overall rate."""
-    clean = _clean(spark, folder)
-    return op.flagged_batches(op.batch_comparison(clean), op.overall_rate(clean))
+    return op.flagged_batches(*rates.batch_and_overall_rates(_clean(spark, folder)))
 
 
 def key_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,8 +449,7 @@ def key_findings(spark: SparkSession, folder: str) -> DataFrame:
     clean = t.clean
     return op.key_findings(
         op.worst_test(op.rate_by_test(clean)),
-        op.rate_by_temperature(clean, t.bin_edges),
-        op.overall_rate(clean),
+        *rates.temperature_and_overall_rates(clean, t.bin_edges),
         op.anomalous_batches(op.batch_zscores(clean, 2.5)),
         op.feature_correlations(clean),
     )

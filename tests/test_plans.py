@@ -67,3 +67,15 @@ def test_chained_cleaning_steps_parse_each_value_once(spark):
     # Four readings and one timestamp, each cast once (plus the reading's
     # stripped fallback): the step filters must not repeat the parsing.
     assert plan.count("try_cast") == _plan(queries.coerce_numeric(spark, data_folder("sf0.001"))).count("try_cast") + 1
+
+
+def _log_scans(df) -> int:
+    """Scans of the log that ran, without those whose result was reused."""
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    return sum("FileScan" in line and "Timestamp" in line for line in final.splitlines())
+
+
+def test_rates_and_the_overall_rate_come_from_one_scan(spark):
+    for query in (queries.flagged_batches, queries.elevated_temperature_ranges, queries.adjusted_batch_rates, queries.failure_hotspots):
+        assert _log_scans(query(spark, data_folder("sf0.001"))) == 1, query.__name__
