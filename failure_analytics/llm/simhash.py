@@ -70,7 +70,8 @@ def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 
     entries = F.array(*map(entry, combinations(range(8), 8 - max_bits)))
     index = prints.select(F.col("fingerprint").alias("a")).distinct().select("a", F.inline(entries))
-    pairs = index.join(index.withColumnRenamed("a", "b"), ["positions", "bytes"])
+    # Spark takes the index for as small as the fingerprints, and would send it whole to the driver and every executor.
+    pairs = index.join(index.withColumnRenamed("a", "b").hint("merge"), ["positions", "bytes"])
     return pairs.where("a < b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b").distinct()
 
 

@@ -120,6 +120,13 @@ def test_fingerprint_groups_equal_brute_force(docs, rows, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_index_of_fingerprints_is_never_sent_whole(spark, scratch):
+    path = f"{scratch}/prints"
+    spark.range(100).select(F.xxhash64("id").alias("fingerprint")).write.mode("overwrite").parquet(path)
+    pairs = simhash.near_pairs(spark.read.parquet(path))
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_strings_go_from_all_but_the_first_place(docs, rows, empty):
     seen: dict = {}
     want: dict = {}
