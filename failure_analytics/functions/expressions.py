@@ -28,13 +28,11 @@ WHITESPACE = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Characters a plain decimal number is written with: digits, sign, point and
-# exponent marker. Java's parser, which Spark's cast uses, accepts more forms
-# (1d, 1f, 0x1p0, NaN); limited to these characters it accepts exactly the
-# decimal and scientific notation.
-NUMBER_CHARS = "0123456789+-.eE"
-# Infinity spelled inf or infinity with an optional sign (compared lower-cased).
-INFINITY_SPELLINGS = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+# A number among white space: digits, sign, point and exponent marker, or infinity
+# in any case. Java's parser, which Spark's cast uses, accepts more forms (1d, 1f,
+# 0x1p0, NaN); of text that matches it accepts exactly the decimal and scientific
+# notation, and infinity.
+NUMBER_PATTERN = f"\\A[{WHITESPACE}]*([0-9+\\-.eE]+|[+-]?(?i:inf|infinity))[{WHITESPACE}]*\\z"
 # The only accepted timestamp layout, yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
@@ -47,9 +45,14 @@ def strip_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITESPACE))
 
 
-def _number_text(s: Column) -> Column:
-    """Whether ``s`` is non-empty and written only with number characters."""
-    return (F.translate(s, NUMBER_CHARS, "") == F.lit("")) & (s != F.lit(""))
+def _plain_number(c: Column) -> Column:
+    """Whether text that Java's parser accepts is a decimal number without white space.
+
+    It then begins with a digit, sign or point, ends with a digit or point (not
+    with the d of ``1d``) and has no x (as in ``0x1p0``).
+    """
+    starts = (c >= F.lit("+")) & (c < F.lit(":"))
+    return starts & F.substring(c, -1, 1).between(".", "9") & ~c.contains("x") & ~c.contains("X")
 
 
 def parse_reading(c: Column) -> Column:
@@ -57,15 +60,11 @@ def parse_reading(c: Column) -> Column:
 
     Accepts decimal and scientific notation and inf/infinity around white
     space; rejects forms Java would also parse, such as ``1d`` or ``0x1p0``.
-    Clean text (number characters only, hence no white space) is cast
-    directly; only other text is stripped and checked again.
+    Plain numbers are cast directly; only other text is searched for a number.
+    The expression is short on purpose: the JVM does not compile the code
+    generated for a long one, and cleaning a log then takes three times as long.
     """
-    s = strip_ws(c)
-    dirty = F.when(_number_text(s), s.try_cast("double")).when(
-        F.lower(s).isin(*INFINITY_SPELLINGS),
-        F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-    )
-    return F.when(_number_text(c), c.try_cast("double")).otherwise(dirty)
+    return F.when(_plain_number(c), c).otherwise(F.regexp_extract(c, NUMBER_PATTERN, 1)).try_cast("double")
 
 
 def parse_timestamp(c: Column) -> Column:

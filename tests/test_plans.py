@@ -79,3 +79,17 @@ def _log_scans(df) -> int:
 def test_rates_and_the_overall_rate_come_from_one_scan(spark):
     for query in (queries.flagged_batches, queries.elevated_temperature_ranges, queries.adjusted_batch_rates, queries.failure_hotspots):
         assert _log_scans(query(spark, data_folder("sf0.001"))) == 1, query.__name__
+
+
+def test_generated_cleaning_code_is_short_enough_to_compile(spark):
+    # The JVM only interprets methods of more than 8000 bytes.
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    folder = data_folder("sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for query in (queries.sort_by_time, queries.batch_zscores, queries.retest_outcomes, queries.time_to_first_failure):
+            code = query(spark, folder)._jdf.queryExecution().explainString(mode)
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+            assert 0 < max(sizes) <= 8000, (query.__name__, sizes)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
