@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failure_analytics.functions.expressions import counts, pct
@@ -64,26 +64,31 @@ def daily_rates(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def _fingerprint() -> list[Column]:
+    """128 bits that stand for a run's ten columns, so that stored runs need not be shuffled whole."""
+    values = [*CLEAN_COLUMNS, *(F.col(c).isNull() for c in CLEAN_COLUMNS)]  # a hash passes over NULL
+    return [F.xxhash64(*values).alias("_low"), F.xxhash64(F.lit(1), *values).alias("_high")]
+
+
 def load_delivery(clean: DataFrame, store: str) -> None:
     """Add the runs of a cleaned delivery that the store lacks, and correct the rates of their days.
 
-    Runs are compared in all ten columns, within the delivery and with the
-    stored months that it touches; other months are not read. Loading a
-    delivery again adds nothing.
+    Runs are compared in all ten columns, within the delivery and, by 128-bit
+    fingerprints, with the stored months that it touches; other months are not
+    read. Loading a delivery again adds nothing.
     """
     spark = clean.sparkSession
     loads = _finished_loads(spark, store)
     load = f"{len(loads) + 1:08d}-{uuid.uuid4().hex[:8]}"
     month = F.trunc("Timestamp", "month")
 
-    arrived = clean.select(*CLEAN_COLUMNS, F.lit(False).alias("_stored"))
+    new = clean.select(*CLEAN_COLUMNS).distinct()
     if loads:
         months = [row[0] for row in clean.select(month).distinct().collect()]  # as many as the calendar has
-        known = stored_runs(spark, store).where(F.col("Month").isin(months))
-        arrived = arrived.unionByName(known.select(*CLEAN_COLUMNS, F.lit(True).alias("_stored")))
-    new = arrived.groupBy(*CLEAN_COLUMNS).agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
-    # Few files for each month, and several tasks for a month that holds much of the log.
-    new.withColumn("Month", month).hint("rebalance", "Month").write.partitionBy("Month").parquet(f"{store}/runs/Load={load}")
+        known = stored_runs(spark, store).where(F.col("Month").isin(months)).select(*_fingerprint())
+        new = new.select("*", *_fingerprint()).join(known, ["_low", "_high"], "left_anti").select(*CLEAN_COLUMNS)
+    # Written as they lie: dealing the runs out by month would shuffle the delivery once more.
+    new.withColumn("Month", month).write.partitionBy("Month").parquet(f"{store}/runs/Load={load}")
 
     added = (
         _read(spark, store, "runs", f"{CLEAN_SCHEMA}, Month date", [load])
