@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failure_analytics.operators import cleaning as cn
-from failure_analytics.operators.runs import deduplicate_logs
 from failure_analytics.plans.inputs import is_directory
 from failure_analytics.sources.sinks import write_table
 from failure_analytics.streaming.jobs import BATCH_COLUMN, _clean_stream, _run
@@ -43,6 +42,14 @@ def read_deduplicated(spark: SparkSession, table_dir: str, before: int | None =
     return spark.read.schema(RUN_SCHEMA).parquet(*folders)
 
 
+def _has_versions(spark: SparkSession, table_dir: str, before: int) -> bool:
+    """Whether a micro-batch before this one has stored any day."""
+    if not is_directory(spark, f"{table_dir}/days"):
+        return False
+    versions = spark.read.schema(f"Date date, {BATCH_COLUMN} bigint").parquet(f"{table_dir}/days")
+    return not versions.where(F.col(BATCH_COLUMN) < before).isEmpty()
+
+
 def stream_deduplicate_logs(spark, source_path, valid_ranges, table_dir, checkpoint_dir, trigger=None, max_files_per_trigger=None):
     """Keep one row per run of all rows read so far, with its number of uploads in ``Copies``.
 
@@ -52,18 +59,15 @@ def stream_deduplicate_logs(spark, source_path, valid_ranges, table_dir, checkpo
     day = F.to_date("Timestamp")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        arrived = deduplicate_logs(batch).persist()
-        try:
-            days = [row[0] for row in arrived.select(day).distinct().collect()]
-            if not days:
-                return
-            stored = read_deduplicated(spark, table_dir, batch_id, days)
-            runs = stored.unionByName(arrived).groupBy(*cn.CLEAN_COLUMNS).agg(F.sum("Copies").alias("Copies"))
-            filed = runs.withColumn("Date", day).hint("rebalance", "Date")
-            filed.write.mode("overwrite").partitionBy("Date").parquet(f"{table_dir}/runs/{BATCH_COLUMN}={batch_id}")
-            listed = spark.createDataFrame([(d,) for d in days], "Date date").coalesce(1)
-            write_table(listed, f"{table_dir}/days/{BATCH_COLUMN}={batch_id}")
-        finally:
-            arrived.unpersist()
+        runs = batch.select(*cn.CLEAN_COLUMNS, F.lit(1).cast("long").alias("Copies"))
+        if _has_versions(spark, table_dir, batch_id):
+            days = [row[0] for row in batch.select(day).distinct().collect()]
+            runs = runs.unionByName(read_deduplicated(spark, table_dir, batch_id, days))
+        runs = runs.groupBy(*cn.CLEAN_COLUMNS).agg(F.sum("Copies").alias("Copies"))
+        # The runs are shuffled once, to count them, and written as they lie.
+        path = f"{table_dir}/runs/{BATCH_COLUMN}={batch_id}"
+        runs.withColumn("Date", day).write.mode("overwrite").partitionBy("Date").parquet(path)
+        listed = spark.read.schema(f"{RUN_SCHEMA}, Date date").parquet(path).select("Date").distinct()
+        write_table(listed.coalesce(1), f"{table_dir}/days/{BATCH_COLUMN}={batch_id}")
 
     return _run(clean.writeStream.foreachBatch(sink), checkpoint_dir, trigger)

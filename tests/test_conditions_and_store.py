@@ -11,13 +11,14 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from failure_analytics import streaming as st
 from failure_analytics.operators import cleaning, hotspots, repairs, runs
 from failure_analytics.plans import log_store, queries
 from failure_analytics.plans.inputs import LogTables
 from failure_analytics.sources.logs import LOG_COLUMNS, read_logs
-from tests.conftest import clean_rows, data_folder
+from tests.conftest import clean_rows, data_folder, raw_rows
 
 FACTORS = ["Batch_ID", "Test_Name", "Temperature_bin", "Voltage_bin"]
 
@@ -199,3 +200,20 @@ def test_streamed_log_without_repeats(spark):
         os.remove(f"{out}/checkpoint/commits/{name}")
     run()
     assert rows(st.read_deduplicated(spark, f"{out}/table")) == want
+
+
+def test_runs_are_shuffled_once_before_they_are_stored(spark, monkeypatch):
+    plans = {}
+    write = DataFrameWriter.parquet
+
+    def record(self, path, *args, **kwargs):
+        if "/runs/" in path:
+            plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    source, store, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    raw_rows(spark, [{}, {}]).coalesce(1).write.mode("append").parquet(source)
+    log_store.load_delivery(clean_rows(spark, [{}, {}]), store)
+    st.stream_deduplicate_logs(spark, source, None, f"{out}/table", f"{out}/checkpoint")
+    assert [plan.count("Exchange hashpartitioning") for plan in plans.values()] == [1, 1]
