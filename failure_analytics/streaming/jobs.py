@@ -124,12 +124,10 @@ def stream_clean_logs(
     raw = stream_raw_logs(spark, source_path, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tagged = cn.tag_rejects(batch, valid_ranges).persist()
-        try:
-            write_table(cn.clean_from_tagged(tagged), f"{clean_dir}/{BATCH_COLUMN}={batch_id}")
-            write_table(cn.rejects_from_tagged(tagged), f"{quarantine_dir}/{BATCH_COLUMN}={batch_id}")
-        finally:
-            tagged.unpersist()
+        # Cleaned once for each table: keeping all rows with their raw and typed values takes longer, and far more memory.
+        tagged = cn.tag_rejects(batch, valid_ranges)
+        write_table(cn.clean_from_tagged(tagged), f"{clean_dir}/{BATCH_COLUMN}={batch_id}")
+        write_table(cn.rejects_from_tagged(tagged), f"{quarantine_dir}/{BATCH_COLUMN}={batch_id}")
 
     return _run(raw.writeStream.foreachBatch(sink), checkpoint_dir, trigger)
 

@@ -8,12 +8,13 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from failure_analytics import operators as op
 from failure_analytics import streaming as st
 from failure_analytics.plans import queries
 from failure_analytics.sources.logs import read_logs
-from tests.conftest import data_folder
+from tests.conftest import data_folder, raw_rows
 
 
 def _split_source(n_parts: int) -> tuple[str, list]:
@@ -143,3 +144,19 @@ def test_a_replaced_file_is_an_error(spark):
     os.utime(os.path.join(src, "part-000.parquet"), (1, 1))
     with pytest.raises(ValueError, match="part-000.parquet was replaced"):
         run()
+
+
+def test_clean_stream_does_not_hold_the_rows_of_a_batch(spark, tmp_path, monkeypatch):
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def record(self, path, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, *args, **kwargs)
+
+    source = str(tmp_path / "log")
+    raw_rows(spark, [{}, {"Result": "?"}]).write.parquet(source)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    st.stream_clean_logs(spark, source, None, f"{tmp_path}/clean", f"{tmp_path}/rejects", f"{tmp_path}/checkpoint")
+    assert len(plans) == 2 and not any("InMemoryTableScan" in plan for plan in plans)
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("clean", "rejects")] == [1, 1]
