@@ -12,9 +12,9 @@ def retest_outcomes(clean: DataFrame) -> DataFrame:
     """Per test, how many failed runs were run again on the same device, and how many then passed.
 
     Rows of one device and test with equal timestamps are one run, which fails
-    if any of them fails. The next run is sought within the month first, then
-    in the next month that has runs, so that no device's full history is
-    sorted in one task.
+    if any of them fails. The next run is sought within the month first. Each
+    month is then reduced to its counts and its first and last run, so the log
+    is read once and no device's full history is sorted in one task.
     """
     keys = ["Device_ID", "Test_Name"]
     runs = (
@@ -23,17 +23,26 @@ def retest_outcomes(clean: DataFrame) -> DataFrame:
         .agg(F.max(is_fail()).alias("_failed"))
         .withColumn("_month", F.trunc("Timestamp", "month"))
     )
-    firsts = runs.groupBy(*keys, "_month").agg(F.min_by("_failed", "Timestamp").alias("_first"))
-    later = firsts.select(*keys, "_month", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_month")).alias("_later"))
-    within = F.lead("_failed").over(Window.partitionBy(*keys, "_month").orderBy("Timestamp"))
-    followed = runs.withColumn("_next", within).join(later, [*keys, "_month"])
-    failed, after = F.col("_failed"), F.coalesce("_next", "_later")
+    failed, after = F.col("_failed"), F.col("_next")
+    months = (
+        runs.withColumn("_next", F.lead("_failed").over(Window.partitionBy(*keys, "_month").orderBy("Timestamp")))
+        .groupBy(*keys, "_month")
+        .agg(
+            F.count_if(failed).alias("_n_failed"),
+            F.count_if(failed & after.isNotNull()).alias("_n_retested"),
+            F.count_if(failed & ~after).alias("_n_recovered"),
+            F.min_by("_failed", "Timestamp").alias("_first"),
+            F.max_by("_failed", "Timestamp").alias("_last"),
+        )
+        .withColumn("_later", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_month")))
+    )
+    last, later = F.col("_last"), F.col("_later")
     return (
-        followed.groupBy("Test_Name")
+        months.groupBy("Test_Name")
         .agg(
-            F.count_if(failed).alias("Failed_Runs"),
-            F.count_if(failed & after.isNotNull()).alias("Retested"),
-            F.count_if(failed & ~after).alias("Recovered"),
+            F.sum("_n_failed").alias("Failed_Runs"),
+            (F.sum("_n_retested") + F.count_if(last & later.isNotNull())).alias("Retested"),
+            (F.sum("_n_recovered") + F.count_if(last & ~later)).alias("Recovered"),
         )
         .withColumn("Recovery_Rate_Pct", pct("Recovered", "Retested"))
         .orderBy("Test_Name")

@@ -81,6 +81,13 @@ def test_rates_and_the_overall_rate_come_from_one_scan(spark):
         assert _log_scans(query(spark, data_folder("sf0.001"))) == 1, query.__name__
 
 
+def test_retests_read_each_log_once(spark):
+    # The log and that of the retest stations. No join of the runs with themselves.
+    found = queries.retest_outcomes(spark, data_folder("sf0.001"))
+    assert _log_scans(found) == 2
+    assert "SortMergeJoin" not in _plan(found) and "HashJoin" not in _plan(found)
+
+
 def test_generated_cleaning_code_is_short_enough_to_compile(spark):
     # The JVM only interprets methods of more than 8000 bytes.
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
