@@ -336,6 +336,17 @@ def deduplicate_job(tables: LogTables, output_dir: str) -> DataFrame:
 
 
 def repair_ids_job(tables: LogTables, output_dir: str) -> DataFrame:
-    """Write the clean log with repaired device and batch IDs; return the stored table."""
-    path = write_table(repairs.repair_ids(tables.clean), f"{output_dir.rstrip('/')}/repair_ids")
-    return tables.raw.sparkSession.read.parquet(path)
+    """Write the clean log with repaired device and batch IDs; return the stored table.
+
+    Runs that have a batch need no other run, so they are written as they are
+    cleaned. The few without one are added after that, with the batches of the
+    stored runs: the log as a whole is cleaned once and never shuffled.
+    """
+    path = f"{output_dir.rstrip('/')}/repair_ids"
+    spark = tables.raw.sparkSession
+    logged = tables.clean.where(F.col("Batch_ID").isNotNull())
+    missing = tables.clean.where(F.col("Batch_ID").isNull())
+    write_table(repairs.repair_ids(logged, repairs.device_batches(logged.limit(0))), path)
+    ids = spark.read.parquet(path).select(*cn.CLEAN_COLUMNS).unionByName(missing)
+    repairs.repair_ids(missing, repairs.device_batches(ids)).write.mode("append").parquet(path)
+    return spark.read.parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from failure_analytics.plans import queries
+from failure_analytics.plans import jobs, queries
 from tests.conftest import data_folder
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -88,6 +88,14 @@ def test_retests_read_each_log_once(spark):
     assert "SortMergeJoin" not in _plan(found) and "HashJoin" not in _plan(found)
 
 
+def test_runs_with_a_batch_are_repaired_without_a_shuffle(spark, monkeypatch):
+    plans = []
+    write = jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", lambda df, path: plans.append(_plan(df)) or write(df, path))
+    queries.repair_ids(spark, data_folder("sf0.001"))
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0] and "Join LeftOuter" not in plans[0]
+
+
 def test_generated_cleaning_code_is_short_enough_to_compile(spark):
     # The JVM only interprets methods of more than 8000 bytes.
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
