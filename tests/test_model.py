@@ -56,3 +56,25 @@ def test_a_failing_solver_is_an_error(spark, monkeypatch):
              "Result": "FAIL" if t % 3 else "PASS"} for t in range(60)]
     with pytest.raises(RuntimeError, match="executor lost"):
         op.condition_failure_model(clean_rows(spark, rows))
+
+
+@pytest.mark.parametrize("solver_rows", (1500, 20))
+def test_large_logs_are_fitted_from_a_sampled_start(spark, monkeypatch, solver_rows):
+    """All rows count in the result, also if the sample is too small to have a maximum itself."""
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    from failure_analytics.operators import model
+
+    seen, fit = [], GeneralizedLinearRegression.fit
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", lambda self, data: seen.append(data.count()) or fit(self, data))
+    monkeypatch.setattr(model, "SOLVER_ROWS", solver_rows)
+    rng = np.random.default_rng(5)
+    n = 3000
+    x = np.column_stack([rng.uniform(20, 120, n), rng.uniform(0.7, 1.4, n), rng.uniform(1.0, 3.5, n), rng.uniform(50, 300, n)])
+    y = (rng.uniform(size=n) < 1 / (1 + np.exp(6 - 0.04 * x[:, 0]))).astype(float)
+    rows = [dict(zip(FEATURES, map(float, xi)), Result="FAIL" if yi else "PASS") for xi, yi in zip(x, y)]
+    got = [r["Coefficient"] for r in op.condition_failure_model(clean_rows(spark, rows)).collect()]
+    np.testing.assert_allclose(got, _newton(x, y), rtol=1e-7, atol=1e-10)
+    assert len(seen) == 1 and seen[0] < 2 * solver_rows
+    separable = [{**r, "Result": "FAIL" if r["Temperature"] > 50 else "PASS"} for r in rows]
+    assert op.condition_failure_model(clean_rows(spark, separable)).count() == 0
