@@ -7,7 +7,7 @@ round-trip through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text values that a raw log uses for "no value". Each must match a whole
@@ -38,6 +38,8 @@ TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 PASS = "PASS"
 FAIL = "FAIL"
+# The column of a counted log that says how many runs a row stands for.
+RUNS = "Runs"
 
 
 def strip_ws(c: Column) -> Column:
@@ -138,9 +140,13 @@ def rolling_mean_of_hundredths(x: str | Column, window) -> Column:
     return F.bround(total / n, 0).cast("double") / F.lit(100.0)
 
 
-def counts(result: str = "Result") -> list[Column]:
-    """``Total`` rows and ``Failures`` among them, as aggregate columns."""
-    return [
-        F.count(F.lit(1)).alias("Total"),
-        F.count_if(is_fail(result)).alias("Failures"),
-    ]
+def counts(result: str = "Result", log: DataFrame | None = None) -> list[Column]:
+    """``Total`` runs and ``Failures`` among them, as aggregate columns.
+
+    Each row is one run, unless ``log`` has a column ``Runs``: then each row
+    stands for that many runs.
+    """
+    if log is None or RUNS not in log.columns:
+        return [F.count(F.lit(1)).alias("Total"), F.count_if(is_fail(result)).alias("Failures")]
+    failed = F.when(is_fail(result), F.col(RUNS))
+    return [F.coalesce(F.sum(x), F.lit(0)).alias(name) for x, name in ((F.col(RUNS), "Total"), (failed, "Failures"))]

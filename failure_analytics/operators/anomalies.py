@@ -22,7 +22,7 @@ def group_rates(clean: DataFrame, key: str, result: str = "Result") -> DataFrame
         clean.where(F.col(key).isNotNull())
         .groupBy(key)
         # In this order, the moments and the scores share one scan and shuffle.
-        .agg(*reversed(counts(result)))
+        .agg(*reversed(counts(result, clean)))
         .select(key, "Total", "Failures", F.try_divide(F.col("Failures"), F.col("Total")).alias("Failure_Rate"))
     )
 
@@ -52,7 +52,7 @@ def batch_test_zscores(clean: DataFrame, threshold: float = 2.5) -> DataFrame:
     keyed = clean.where(F.col("Batch_ID").isNotNull() & F.col("Test_Name").isNotNull())
     rates = (
         keyed.groupBy("Test_Name", "Batch_ID")
-        .agg(*reversed(counts()))
+        .agg(*reversed(counts(log=clean)))
         .select(
             "Test_Name", "Batch_ID", "Total", "Failures", F.try_divide(F.col("Failures"), F.col("Total")).alias("Failure_Rate")
         )

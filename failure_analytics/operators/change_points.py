@@ -52,7 +52,7 @@ def rate_change_points(clean: DataFrame) -> DataFrame:
     holds one row for each day of one test.
     """
     daily = (
-        clean.where(F.year("Timestamp") != 1970).groupBy("Test_Name", F.to_date("Timestamp").alias("Date")).agg(*counts())
+        clean.where(F.year("Timestamp") != 1970).groupBy("Test_Name", F.to_date("Timestamp").alias("Date")).agg(*counts(log=clean))
     )
 
     def segments(series: pd.DataFrame) -> pd.DataFrame:

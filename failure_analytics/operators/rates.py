@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from failure_analytics.functions.expressions import counts, is_fail, pct
+from failure_analytics.functions.expressions import RUNS, counts, is_fail, pct
 from failure_analytics.sources.logs import DEFAULT_BIN_EDGES
 
 # Frequency bins of the general breakdown; bin i is (e[i], e[i+1]].
@@ -22,6 +22,20 @@ FREQUENCY_EDGES = [1.0, 1.5, 2.0, 2.5, 3.0, 3.5]
 EdgeSpec = Sequence[float] | DataFrame | None
 
 
+def count_runs(clean: DataFrame, *keys: str) -> DataFrame:
+    """The log with one row per ``keys`` and ``Result``, and the number of such runs in ``Runs``.
+
+    Failure rates by these keys are the same from it as from the log itself.
+    """
+    return clean.groupBy(*keys, "Result").agg(F.count(F.lit(1)).alias(RUNS))
+
+
+def count_runs_by_day(clean: DataFrame) -> DataFrame:
+    """The log counted per day, batch and test; ``Timestamp`` is the start of the day."""
+    day = F.to_date("Timestamp").cast("timestamp_ntz")
+    return count_runs(clean.withColumn("Timestamp", day), "Timestamp", "Batch_ID", "Test_Name")
+
+
 def _edges_row(clean: DataFrame, column: str, edges: EdgeSpec, bin_edges: DataFrame | None) -> DataFrame:
     """Exactly one row with an ``Edges`` array (NULL when no edges are known)."""
     if isinstance(edges, DataFrame):
@@ -136,7 +150,7 @@ def keyed_rates(clean: DataFrame, column: str, result: str = "Result") -> DataFr
     return (
         clean.where(F.col(column).isNotNull())
         .groupBy(column)
-        .agg(*counts(result))
+        .agg(*counts(result, clean))
         .withColumn("Failure_Rate_Pct", pct())
         .orderBy(column)
     )
@@ -190,7 +204,7 @@ def batch_and_overall_rates(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     the batches by a count taken after the shuffle, since a filter on the key
     would go into the scan and make it a second one.
     """
-    counted = clean.groupBy("Batch_ID").agg(*counts())
+    counted = clean.groupBy("Batch_ID").agg(*counts(log=clean))
     batches = (
         counted.groupBy("Batch_ID")
         .agg(F.sum("Total").alias("Total"), F.sum("Failures").alias("Failures"), F.count("Batch_ID").alias("_named"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failure_analytics.functions.expressions import is_fail
+from failure_analytics.functions.expressions import counts, is_fail
 from failure_analytics.operators.correlation import FEATURES
 
 SUMMARY_COLUMNS = (
@@ -15,8 +15,7 @@ SUMMARY_COLUMNS = (
 
 
 def _summary(clean: DataFrame, distinct) -> DataFrame:
-    total = F.count(F.lit(1))
-    failures = F.count_if(is_fail())
+    total, failures = counts(log=clean)
     return clean.agg(
         total.alias("Total_Records"),
         distinct("Device_ID").alias("Unique_Devices"),

@@ -33,7 +33,7 @@ from failure_analytics.operators import repairs
 from failure_analytics.operators import report as rp
 from failure_analytics.operators import runs as ru
 from failure_analytics.operators import trends as tr
-from failure_analytics.functions.expressions import pct
+from failure_analytics.functions.expressions import RUNS, pct
 from failure_analytics.plans.inputs import LogTables
 from failure_analytics.sources.sinks import row_counts, write_table
 
@@ -77,19 +77,27 @@ def _definitions() -> dict[str, Definition]:
     def clean(r):
         return r.get("clean_logs")
 
+    def summarised(r):
+        # Every run is counted by day; the devices only add their names.
+        devices = r.get("runs_by_device").select("Device_ID", F.lit(0).cast("long").alias(RUNS))
+        return r.get("runs_by_day").unionByName(devices, allowMissingColumns=True)
+
     return {
         "classify_failures": (True, lambda r: cl.classify_failures(cl.extract_failures(clean(r)), r.tables.taxonomy)),
         "error_summary": (False, lambda r: cl.error_summary(r.get("classify_failures"))),
         "category_summary": (False, lambda r: cl.category_summary(r.get("classify_failures"))),
         "category_share": (False, lambda r: cl.category_share(r.get("category_summary"))),
         "top_error_codes": (False, lambda r: cl.top_error_codes(r.get("error_summary"), r.top_n)),
+        # Most failure rates come from these two counts, so that the log is not read again for each.
+        "runs_by_day": (True, lambda r: ra.count_runs_by_day(clean(r))),
+        "runs_by_device": (True, lambda r: ra.count_runs(clean(r), "Device_ID")),
         "rate_by_temperature": (True, lambda r: ra.rate_by_temperature(clean(r), r.tables.bin_edges)),
         "rate_by_voltage": (True, lambda r: ra.rate_by_voltage(clean(r), r.tables.bin_edges)),
         "rate_by_duration": (True, lambda r: ra.rate_by_duration(clean(r), r.tables.bin_edges)),
-        "batch_counts": (True, lambda r: an.group_rates(clean(r), "Batch_ID")),
+        "batch_counts": (True, lambda r: an.group_rates(r.get("runs_by_day"), "Batch_ID")),
         "rate_by_batch": (False, lambda r: _rates(r.get("batch_counts"), "Batch_ID")),
         "batch_comparison": (False, lambda r: _rates(r.get("batch_counts"), "Batch_ID")),
-        "rate_by_test": (True, lambda r: ra.rate_by_test(clean(r))),
+        "rate_by_test": (True, lambda r: ra.rate_by_test(r.get("runs_by_day"))),
         "correlation_significance": (True, lambda r: co.correlation_significance(clean(r))),
         "feature_correlations": (False, lambda r: r.get("correlation_significance").select("Feature", "Correlation", "Strength")),
         "batch_zscores": (False, lambda r: an.zscore(r.get("batch_counts"), 2.5).orderBy("Batch_ID")),
@@ -97,21 +105,21 @@ def _definitions() -> dict[str, Definition]:
         "daily_failure_counts": (True, lambda r: an.daily_failure_counts(r.get("classify_failures"))),
         "spike_bands": (False, lambda r: an.spike_bands(r.get("daily_failure_counts"), 7)),
         "spike_days": (False, lambda r: an.spike_days(r.get("daily_failure_counts"), 14)),
-        "device_counts": (True, lambda r: an.device_rates(clean(r), 3)),
+        "device_counts": (True, lambda r: an.device_rates(r.get("runs_by_device"), 3)),
         "device_zscores": (False, lambda r: an.zscore(r.get("device_counts"), 3.0, flag="Is_Outlier")),
         "outlier_devices": (False, lambda r: an.outlier_devices(r.get("device_zscores"))),
-        "daily_rate": (True, lambda r: tr.daily_rate(clean(r))),
+        "daily_rate": (True, lambda r: tr.daily_rate(r.get("runs_by_day"))),
         "rolling_rate": (False, lambda r: tr.rolling_rate(r.get("daily_rate"), 7)),
         "rolling_7d": (False, lambda r: tr.rolling_rate(r.get("daily_rate"), 7)),
         "rolling_14d": (False, lambda r: tr.rolling_rate(r.get("daily_rate"), 14)),
         "daily_trend": (False, lambda r: tr.daily_trend(r.get("daily_rate"))),
-        "weekly_rate": (True, lambda r: tr.weekly_rate(clean(r))),
-        "weekly_rate_by_test": (True, lambda r: tr.weekly_rate_by_test(clean(r))),
-        "failure_heatmap": (True, lambda r: db.failure_heatmap(clean(r))),
+        "weekly_rate": (True, lambda r: tr.weekly_rate(r.get("runs_by_day"))),
+        "weekly_rate_by_test": (True, lambda r: tr.weekly_rate_by_test(r.get("runs_by_day"))),
+        "failure_heatmap": (True, lambda r: db.failure_heatmap(r.get("runs_by_day"))),
         "device_test_rates": (True, lambda r: db.device_test_rates(clean(r))),
         "rate_distribution": (False, lambda r: db.rate_distribution(r.get("device_test_rates"))),
         "rate_vs_group_mean": (False, lambda r: db.rate_vs_group_mean(r.get("rate_by_batch"))),
-        "executive_summary": (True, lambda r: rp.executive_summary(clean(r))),
+        "executive_summary": (True, lambda r: rp.executive_summary(summarised(r))),
         "overall_rate": (False, lambda r: r.get("executive_summary").select("Overall_Failure_Rate_Pct")),
         "worst_test": (False, lambda r: rp.worst_test(r.get("rate_by_test"))),
         "temperature_correlation": (False, lambda r: rp.temperature_correlation(r.get("correlation_significance"))),

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from failure_analytics.operators import dashboard, rates, report, trends
 from failure_analytics.plans import jobs
 from failure_analytics.plans.inputs import LogTables
 from failure_analytics.sources.sinks import read_table
-from tests.conftest import data_folder
+from tests.conftest import clean_rows, data_folder
 
 
 def _counts(df):
@@ -32,6 +35,38 @@ def test_analyze_logs_writes_every_table_and_reruns_cleanly(spark):
     assert not os.path.exists(scratch)
 
 
+def test_rates_of_one_analysis_share_two_counts_of_the_log(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_log = set()
+    write = jobs.write_table
+
+    def noted(df, path, *args):
+        if any("/clean_logs/" in file for file in df.inputFiles()):
+            read_log.add(os.path.basename(path))
+        return write(df, path, *args)
+
+    monkeypatch.setattr(jobs, "write_table", noted)
+    jobs.analyze_logs(spark, LogTables.from_folder(spark, data_folder("sf0.001")), f"{out}/tables", f"{out}/scratch")
+    assert read_log == {
+        "runs_by_day", "runs_by_device", "device_test_rates", "classify_failures", "correlation_significance",
+        "rate_by_temperature", "rate_by_voltage", "rate_by_duration",
+    }
+
+
+def test_a_counted_log_gives_the_rates_of_the_log(spark):
+    at = lambda day, hour: dt.datetime(2025, 12, day, hour)
+    log = clean_rows(spark, [
+        {"Timestamp": at(28, 1), "Result": "FAIL"}, {"Timestamp": at(28, 23)}, {"Timestamp": at(28, 23)},
+        {"Timestamp": at(29, 0), "Batch_ID": None}, {"Timestamp": at(29, 5), "Test_Name": None, "Result": "FAIL"},
+    ])
+    for some in (log, log.limit(0)):
+        counted = rates.count_runs_by_day(some)
+        for of in (trends.daily_rate, trends.weekly_rate, trends.weekly_rate_by_test, rates.rate_by_test, rates.rate_by_batch, dashboard.failure_heatmap):
+            assert of(counted).collect() == of(some).collect(), of.__name__
+        whole, by_day = (report.executive_summary(x.withColumn("Device_ID", F.lit("a"))).first() for x in (some, counted))
+        assert whole == by_day
+
+
 def test_missing_log_fails_before_writing(spark):
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("error_taxonomy", "valid_ranges", "bin_edges"):
