@@ -17,7 +17,7 @@ def failure_heatmap(clean: DataFrame) -> DataFrame:
     return (
         clean.where(F.col("Test_Name").isNotNull() & F.col("Batch_ID").isNotNull())
         .groupBy("Test_Name", "Batch_ID")
-        .agg(*counts(log=clean))
+        .agg(*counts())
         .select("Test_Name", "Batch_ID", pct(digits=None).alias("Failure_Rate_Pct"))
         .orderBy("Test_Name", "Batch_ID")
     )
@@ -39,7 +39,7 @@ def device_test_rates(clean: DataFrame) -> DataFrame:
     return (
         clean.where(F.col("Device_ID").isNotNull() & F.col("Test_Name").isNotNull())
         .groupBy("Device_ID", "Test_Name")
-        .agg(*counts(log=clean))
+        .agg(*counts())
         .withColumn("Failure_Rate_Pct", pct(digits=None))
     )
 

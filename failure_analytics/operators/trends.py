@@ -28,7 +28,7 @@ def daily_rate(clean: DataFrame, result: str = "Result") -> DataFrame:
     """Failure rate per calendar day that has clean rows (no gap filling)."""
     return (
         clean.groupBy(F.to_date("Timestamp").alias("Date"))
-        .agg(*counts(result, clean))
+        .agg(*counts(result))
         .withColumn("Failure_Rate_Pct", pct())
         .orderBy("Date")
     )
@@ -58,7 +58,7 @@ def weekly_rate(clean: DataFrame, result: str = "Result") -> DataFrame:
     """Failure rate per ISO (Year, Week)."""
     return (
         clean.groupBy(iso_year("Timestamp").alias("Year"), iso_week("Timestamp").alias("Week"))
-        .agg(*counts(result, clean))
+        .agg(*counts(result))
         .withColumn("Failure_Rate_Pct", pct())
         .orderBy("Year", "Week")
     )
@@ -79,13 +79,13 @@ def weekly_rate_by_test(clean: DataFrame, by_year: bool = False, result: str = "
     if by_year:
         return (
             base.groupBy("Test_Name", iso_year("Timestamp").alias("Year"), iso_week("Timestamp").alias("Week"))
-            .agg(*counts(result, clean))
+            .agg(*counts(result))
             .withColumn("Failure_Rate_Pct", pct())
             .orderBy("Test_Name", "Year", "Week")
         )
     return (
         base.groupBy("Test_Name", iso_week("Timestamp").alias("Week"))
-        .agg(*counts(result, clean))
+        .agg(*counts(result))
         .withColumn("Failure_Rate_Pct", pct())
         .select("Week", "Total", "Failures", "Failure_Rate_Pct", "Test_Name")
         .orderBy("Test_Name", "Week")
@@ -132,7 +132,7 @@ def rising_failure_rates(clean: DataFrame, significance: float = 0.05) -> DataFr
     """
     weekly = (
         clean.groupBy("Test_Name", iso_year("Timestamp").alias("Year"), iso_week("Timestamp").alias("Week"))
-        .agg(*counts(log=clean))
+        .agg(*counts())
         .where(F.col("Year") != 1970)
     )
     rates = per_test_and_whole_log(weekly, "Year", "Week")
